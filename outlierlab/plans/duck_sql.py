@@ -77,3 +77,40 @@ def format_datetime(x: str) -> str:
 
 def robust(dev: str, mad: str) -> str:
     return f"(CASE WHEN {mad} = 0 THEN CASE WHEN {dev} > 0 THEN 'Infinity'::DOUBLE END ELSE {dev} / (1.4296 * {mad}) END)"
+
+
+def multi_part(x: str) -> str:
+    return f"regexp_matches({x}, '[ \\-._]')"
+
+
+def initials(x: str) -> str:
+    parts = f"list_filter(regexp_split_to_array({x}, '[ \\-._]+'), lambda p: p <> '')"
+    return f"array_to_string(list_transform({parts}, lambda p: p[1]), '')"
+
+
+def name_distance(a: str, b: str) -> str:
+    plain = f"levenshtein(lower({a}), lower({b}))"
+    return (
+        f"(CASE WHEN {multi_part(a)} AND NOT {multi_part(b)} "
+        f"THEN least({plain}, levenshtein(lower({initials(a)}), lower({b}))) "
+        f"WHEN {multi_part(b)} AND NOT {multi_part(a)} "
+        f"THEN least({plain}, levenshtein(lower({initials(b)}), lower({a}))) ELSE {plain} END)"
+    )
+
+
+def fuzzy_buckets_sql(values: str, tolerance: int) -> str:
+    """Brute-force statement of the fuzzy-bucket mapping over a one-column relation ``value``."""
+    return f"""
+    WITH v AS (SELECT value, count(*) AS frequency FROM {values} WHERE value IS NOT NULL GROUP BY value),
+    p AS (SELECT a.value AS a, b.value AS b, a.frequency AS fa, b.frequency AS fb,
+                 {name_distance('a.value', 'b.value')} AS d
+          FROM v a, v b WHERE a.value <> b.value),
+    near AS (SELECT * FROM p WHERE d <= {tolerance}),
+    fol AS (SELECT DISTINCT a AS value FROM near WHERE fb > fa OR (fb = fa AND b < a)),
+    lead AS (SELECT value FROM v WHERE value NOT IN (SELECT value FROM fol)),
+    best AS (SELECT a AS value, arg_min(b, (d, -fb, b)) AS rep
+             FROM near WHERE b IN (SELECT value FROM lead) GROUP BY a)
+    SELECT v.value, v.frequency, v.value NOT IN (SELECT value FROM fol) AS leader,
+           coalesce(best.rep, v.value) AS representative
+    FROM v LEFT JOIN best ON v.value = best.value
+    """
