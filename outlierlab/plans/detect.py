@@ -14,7 +14,8 @@ The whole job is one lazy plan; nothing is collected except the spec itself.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +25,20 @@ from outlierlab.operators.prepare import apply_rules, conform_types, distinct_ro
 from outlierlab.operators.scoring import histogram_score, robust_zscore
 from outlierlab.operators.transitions import state_transitions, transition_scores
 from outlierlab.sources.tables import read_table
-from outlierlab.spec import DatasetSpec, spec_from_table, specs_from_table
+from outlierlab.spec import ColumnSpec, DatasetSpec, spec_from_table, specs_from_table
 
 log = logging.getLogger(__name__)
 
 SPEC_TABLE = "dataset_specs"
 
 
-def prepare(df: DataFrame, spec: DatasetSpec, dedupe: bool = True) -> DataFrame:
-    """Copies removed (rows equal in the identifier are taken as copies), declared
-    types given, static rules applied, text canonicalized."""
-    if dedupe and spec.identifier:
-        df = distinct_rows(df, spec.identifier)
+def prepare(
+    df: DataFrame, spec: DatasetSpec, dedupe: bool = True, dedupe_key: Sequence[str] | None = None
+) -> DataFrame:
+    """Copies removed (rows equal in ``dedupe_key``, by default the identifier, are
+    taken as copies), declared types given, static rules applied, text canonicalized."""
+    if dedupe and (dedupe_key or spec.identifier):
+        df = distinct_rows(df, list(dedupe_key) if dedupe_key else spec.identifier)
     df = conform_types(df, spec)
     df = apply_rules(df, spec.rules)
     return standardize(df, spec)
@@ -80,9 +83,15 @@ def score_histogram(prepared: DataFrame, spec: DatasetSpec) -> DataFrame:
     return histogram_score(merged, spec.categories, feats).select(*keep, "bucket_size", "outlier_score")
 
 
-def detect_outliers(df: DataFrame, spec: DatasetSpec, pairing: str = "consecutive", dedupe: bool = True) -> DataFrame:
+def detect_outliers(
+    df: DataFrame,
+    spec: DatasetSpec,
+    pairing: str = "consecutive",
+    dedupe: bool = True,
+    dedupe_key: Sequence[str] | None = None,
+) -> DataFrame:
     """Score a raw table by its spec with the scorer its column roles call for."""
-    prepared = prepare(df, spec, dedupe)
+    prepared = prepare(df, spec, dedupe, dedupe_key)
     kind = spec.scorer()
     if kind == "robust_zscore":
         return score_robust(prepared, spec)
@@ -91,6 +100,13 @@ def detect_outliers(df: DataFrame, spec: DatasetSpec, pairing: str = "consecutiv
     return score_histogram(prepared, spec)
 
 
+def with_file_key(spec: DatasetSpec, file_col: str = "source_file") -> DatasetSpec:
+    """The spec with the arrival file added, first, to the category key (kept as
+    stored), so that every file is scored on its own."""
+    key = ColumnSpec(name=file_col, data_type="STRING", categorical=True, standardize=False)
+    return replace(spec, columns=(key, *[c for c in spec.columns if c.name != file_col]))
+
+
 def unified_scores(scored: DataFrame, spec: DatasetSpec) -> DataFrame:
     """Scores in one shape for every scorer: ``spec_name, record_id, category, outlier_score``.
 
