@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from outlierlab.functions.text import initials, is_multi_part
+from outlierlab.operators.lineage import checkpointed
 
 
 def _segments(df: DataFrame, norm: str, k: int) -> DataFrame:
@@ -97,7 +98,7 @@ def similarity_pairs(values: DataFrame, col: str, k: int) -> DataFrame:
     lower-casing pair with distance 0. ``values`` may hold repeats and NULLs.
     """
     vals = values.select(F.col(col).alias("v")).filter(F.col("v").isNotNull()).distinct()
-    vals = vals.withColumn("n", F.lower("v"))
+    vals = checkpointed(vals.withColumn("n", F.lower("v")))
     pairs = similarity_join(vals, "n", vals, "n", k)
     pairs = pairs.filter(F.col("l_v") < F.col("r_v"))
     return pairs.select(F.col("l_v").alias("name_a"), F.col("r_v").alias("name_b"), F.col("distance").cast("int"))
@@ -110,7 +111,7 @@ def acronym_pairs(values: DataFrame, col: str, k: int = 0) -> DataFrame:
     A value is multi-part when it contains a space, '-', '.' or '_'; its initials are
     the first characters of its non-empty parts.
     """
-    vals = values.select(F.col(col).alias("v")).filter(F.col("v").isNotNull()).distinct()
+    vals = checkpointed(values.select(F.col(col).alias("v")).filter(F.col("v").isNotNull()).distinct())
     multi = vals.filter(is_multi_part("v")).withColumn("n", F.lower(initials("v")))
     single = vals.filter(~is_multi_part("v")).withColumn("n", F.lower("v"))
     pairs = similarity_join(multi, "n", single, "n", k)
@@ -137,7 +138,7 @@ def name_distance_pairs(values: DataFrame, col: str, k: int) -> DataFrame:
         mb & ~ma, F.levenshtein(F.lower(initials(b)), F.lower(a))
     )
     d = F.least(plain_d, F.coalesce(acro_d, plain_d))
-    pairs = cand.withColumn("distance", d.cast("int")).filter(F.col("distance") <= k)
+    pairs = checkpointed(cand.withColumn("distance", d.cast("int")).filter(F.col("distance") <= k))
     return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
 
 
@@ -153,6 +154,7 @@ def fuzzy_buckets(df: DataFrame, col: str, tolerance: int) -> DataFrame:
     Columns: ``value, frequency, leader, representative``.
     """
     vals = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("frequency"))
+    vals = checkpointed(vals)
     if tolerance <= 0:
         return vals.select("value", "frequency", F.lit(True).alias("leader"), F.col("value").alias("representative"))
     pairs = name_distance_pairs(vals, "value", int(tolerance))
@@ -167,12 +169,12 @@ def fuzzy_buckets(df: DataFrame, col: str, tolerance: int) -> DataFrame:
         F.min(F.struct("distance", (-F.col("fb")).alias("nf"), F.col("b").alias("rep"))).alias("__best")
     )
     out = vals.join(followers.withColumn("__follower", F.lit(True)), "value", "left").join(best, "value", "left")
-    return out.select(
+    return checkpointed(out.select(
         "value",
         "frequency",
         F.col("__follower").isNull().alias("leader"),
         F.coalesce(F.col("__best.rep"), F.col("value")).alias("representative"),
-    )
+    ))
 
 
 def apply_buckets(df: DataFrame, col: str, buckets: DataFrame) -> DataFrame:
