@@ -1,13 +1,18 @@
 """Cutting lineage of small intermediate tables that later steps read many times.
 
 A table used by several branches of one plan is otherwise re-derived in each branch.
-``checkpointed`` writes it once to the cluster's checkpoint folder (a shared, reliable
-location, so the copy survives lost executors) and continues from the written copy.
+``checkpointed`` writes it once as Parquet under the cluster's checkpoint folder (a
+shared, reliable location, so the copy survives lost executors) and continues from the
+written copy. Unlike an RDD checkpoint, which computes its input once for the action
+and again for the write, the table is computed once; reading it back also gives the
+optimizer its true size for choosing join strategies.
 """
 
 from __future__ import annotations
 
+import os
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -30,6 +35,8 @@ def ensure_checkpoint_dir(df: DataFrame) -> str:
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once, written to the checkpoint folder, and read back."""
-    ensure_checkpoint_dir(df)
-    return df.checkpoint(eager=True)
+    """``df`` computed once, written as Parquet to a new folder under the checkpoint
+    folder, and read back."""
+    path = os.path.join(ensure_checkpoint_dir(df), "tables", uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -91,27 +91,27 @@ def similarity_join(left: DataFrame, lkey: str, right: DataFrame, rkey: str, k:
     return out.drop("__ln", "__rn")
 
 
+def _distinct_values(values: DataFrame, col: str) -> DataFrame:
+    """The distinct non-NULL values of ``col`` as column ``v``, materialized once."""
+    return checkpointed(values.select(F.col(col).alias("v")).filter(F.col("v").isNotNull()).distinct())
+
+
+def _similar(vals: DataFrame, k: int) -> DataFrame:
+    v = vals.withColumn("n", F.lower("v"))
+    pairs = similarity_join(v, "n", v, "n", k).filter(F.col("l_v") < F.col("r_v"))
+    return pairs.select(F.col("l_v").alias("name_a"), F.col("r_v").alias("name_b"), F.col("distance").cast("int"))
+
+
 def similarity_pairs(values: DataFrame, col: str, k: int) -> DataFrame:
     """Pairs of distinct values within case-insensitive edit distance ``k``.
 
     Columns ``name_a, name_b, distance`` with ``name_a < name_b``; values equal after
     lower-casing pair with distance 0. ``values`` may hold repeats and NULLs.
     """
-    vals = values.select(F.col(col).alias("v")).filter(F.col("v").isNotNull()).distinct()
-    vals = checkpointed(vals.withColumn("n", F.lower("v")))
-    pairs = similarity_join(vals, "n", vals, "n", k)
-    pairs = pairs.filter(F.col("l_v") < F.col("r_v"))
-    return pairs.select(F.col("l_v").alias("name_a"), F.col("r_v").alias("name_b"), F.col("distance").cast("int"))
+    return _similar(_distinct_values(values, col), k)
 
 
-def acronym_pairs(values: DataFrame, col: str, k: int = 0) -> DataFrame:
-    """Pairs (long_name, short_name) of a multi-part value and a single-part value whose
-    lower-cased initials and lower-cased text lie within edit distance ``k``.
-
-    A value is multi-part when it contains a space, '-', '.' or '_'; its initials are
-    the first characters of its non-empty parts.
-    """
-    vals = checkpointed(values.select(F.col(col).alias("v")).filter(F.col("v").isNotNull()).distinct())
+def _acronyms(vals: DataFrame, k: int) -> DataFrame:
     multi = vals.filter(is_multi_part("v")).withColumn("n", F.lower(initials("v")))
     single = vals.filter(~is_multi_part("v")).withColumn("n", F.lower("v"))
     pairs = similarity_join(multi, "n", single, "n", k)
@@ -120,15 +120,19 @@ def acronym_pairs(values: DataFrame, col: str, k: int = 0) -> DataFrame:
     )
 
 
-def name_distance_pairs(values: DataFrame, col: str, k: int) -> DataFrame:
-    """Pairs (a, b), both orders, of distinct values whose name distance is <= ``k``.
+def acronym_pairs(values: DataFrame, col: str, k: int = 0) -> DataFrame:
+    """Pairs (long_name, short_name) of a multi-part value and a single-part value whose
+    lower-cased initials and lower-cased text lie within edit distance ``k``.
 
-    The name distance is the lower-cased edit distance; when exactly one value is
-    multi-part it is the smaller of that and the distance between the other value and
-    the multi-part value's initials.
+    A value is multi-part when it contains a space, '-', '.' or '_'; its initials are
+    the first characters of its non-empty parts.
     """
-    plain = similarity_pairs(values, col, k).select(F.col("name_a").alias("a"), F.col("name_b").alias("b"))
-    acro = acronym_pairs(values, col, k).select(F.col("long_name").alias("a"), F.col("short_name").alias("b"))
+    return _acronyms(_distinct_values(values, col), k)
+
+
+def _name_pairs(vals: DataFrame, k: int) -> DataFrame:
+    plain = _similar(vals, k).select(F.col("name_a").alias("a"), F.col("name_b").alias("b"))
+    acro = _acronyms(vals, k).select(F.col("long_name").alias("a"), F.col("short_name").alias("b"))
     cand = plain.unionByName(acro)
     cand = cand.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).dropDuplicates()
     a, b = F.col("a"), F.col("b")
@@ -142,6 +146,16 @@ def name_distance_pairs(values: DataFrame, col: str, k: int) -> DataFrame:
     return pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "distance"))
 
 
+def name_distance_pairs(values: DataFrame, col: str, k: int) -> DataFrame:
+    """Pairs (a, b), both orders, of distinct values whose name distance is <= ``k``.
+
+    The name distance is the lower-cased edit distance; when exactly one value is
+    multi-part it is the smaller of that and the distance between the other value and
+    the multi-part value's initials.
+    """
+    return _name_pairs(_distinct_values(values, col), k)
+
+
 def fuzzy_buckets(df: DataFrame, col: str, tolerance: int) -> DataFrame:
     """Map spelling variants of a column's values to one representative, independent of
     row order.
@@ -157,7 +171,7 @@ def fuzzy_buckets(df: DataFrame, col: str, tolerance: int) -> DataFrame:
     vals = checkpointed(vals)
     if tolerance <= 0:
         return vals.select("value", "frequency", F.lit(True).alias("leader"), F.col("value").alias("representative"))
-    pairs = name_distance_pairs(vals, "value", int(tolerance))
+    pairs = _name_pairs(vals.select(F.col("value").alias("v")), int(tolerance))
     fa = vals.select(F.col("value").alias("a"), F.col("frequency").alias("fa"))
     fb = vals.select(F.col("value").alias("b"), F.col("frequency").alias("fb"))
     pairs = pairs.join(fa, "a").join(fb, "b")

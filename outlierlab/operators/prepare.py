@@ -21,17 +21,6 @@ from outlierlab.functions.text import canonical_text
 from outlierlab.spec import DatasetSpec, SpecError
 
 
-def distinct_rows(df: DataFrame, key: Sequence[str] | str | None = None) -> DataFrame:
-    """Keep one copy of rows repeated exactly.
-
-    When the data promises that rows equal in ``key`` are whole-row copies, pass it:
-    the shuffle then hashes the key only instead of every column.
-    """
-    if key is None:
-        return df.dropDuplicates()
-    return df.dropDuplicates([key] if isinstance(key, str) else list(key))
-
-
 def typed_column(df: DataFrame, name: str, data_type: str) -> Column:
     """Column ``name`` given the logical type ``data_type``.
 

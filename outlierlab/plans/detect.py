@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlierlab.operators.matching import apply_buckets, fuzzy_buckets
-from outlierlab.operators.prepare import apply_rules, conform_types, distinct_rows, rule_counts, standardize
+from outlierlab.operators.prepare import apply_rules, conform_types, rule_counts, standardize
 from outlierlab.operators.scoring import histogram_score, robust_zscore
 from outlierlab.operators.transitions import state_transitions, transition_scores
 from outlierlab.sources.tables import read_table
@@ -32,16 +32,28 @@ log = logging.getLogger(__name__)
 SPEC_TABLE = "dataset_specs"
 
 
-def prepare(
-    df: DataFrame, spec: DatasetSpec, dedupe: bool = True, dedupe_key: Sequence[str] | None = None
-) -> DataFrame:
-    """Copies removed (rows equal in ``dedupe_key``, by default the identifier, are
-    taken as copies), declared types given, static rules applied, text canonicalized."""
-    if dedupe and (dedupe_key or spec.identifier):
-        df = distinct_rows(df, list(dedupe_key) if dedupe_key else spec.identifier)
+def role_columns(spec: DatasetSpec) -> list[str]:
+    """The identifier, category, state and feature columns, in spec order."""
+    return [c.name for c in spec.columns if c.identifier or c.categorical or c.state or c.feature]
+
+
+def prepare(df: DataFrame, spec: DatasetSpec, dedupe: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
+    """Declared types given, static rules applied, text canonicalized, then the table
+    pruned to ``columns`` (by default the spec's role columns) and whole-row copies
+    removed.
+
+    Copies are exact repeats of a row, so they are removed after the rules and the
+    pruning: a copy passes a rule exactly when its original does, and the distinct
+    aggregate then hashes only the few kept columns (the identifier among them) of the
+    rows that passed, rather than every column of every row. With no identifier in the
+    spec, rows are kept as they are.
+    """
     df = conform_types(df, spec)
     df = apply_rules(df, spec.rules)
-    return standardize(df, spec)
+    df = standardize(df, spec).select(*(columns or role_columns(spec)))
+    if dedupe and spec.identifier:
+        df = df.distinct()
+    return df
 
 
 def _state_column(df: DataFrame, spec: DatasetSpec) -> tuple[DataFrame, str]:
@@ -55,7 +67,7 @@ def _state_column(df: DataFrame, spec: DatasetSpec) -> tuple[DataFrame, str]:
 def score_robust(prepared: DataFrame, spec: DatasetSpec) -> DataFrame:
     feature = spec.features[0].name
     keep = [c for c in [spec.identifier, *spec.categories, feature] if c]
-    scored = robust_zscore(prepared.select(*keep), spec.categories, feature)
+    scored = robust_zscore(prepared, spec.categories, feature)
     return scored.select(*keep, "outlier_score")
 
 
@@ -79,22 +91,18 @@ def merge_spelling_variants(prepared: DataFrame, spec: DatasetSpec) -> DataFrame
 def score_histogram(prepared: DataFrame, spec: DatasetSpec) -> DataFrame:
     feats = [c.name for c in spec.features]
     keep = [c for c in [spec.identifier, *spec.categories, *feats] if c]
-    merged = merge_spelling_variants(prepared.select(*keep), spec)
+    merged = merge_spelling_variants(prepared, spec)
     return histogram_score(merged, spec.categories, feats).select(*keep, "bucket_size", "outlier_score")
 
 
-def detect_outliers(
-    df: DataFrame,
-    spec: DatasetSpec,
-    pairing: str = "consecutive",
-    dedupe: bool = True,
-    dedupe_key: Sequence[str] | None = None,
-) -> DataFrame:
+def detect_outliers(df: DataFrame, spec: DatasetSpec, pairing: str = "consecutive", dedupe: bool = True) -> DataFrame:
     """Score a raw table by its spec with the scorer its column roles call for."""
-    prepared = prepare(df, spec, dedupe, dedupe_key)
     kind = spec.scorer()
     if kind == "robust_zscore":
-        return score_robust(prepared, spec)
+        feature = spec.features[0].name
+        keep = [c for c in [spec.identifier, *spec.categories, feature] if c]
+        return score_robust(prepare(df, spec, dedupe, keep), spec)
+    prepared = prepare(df, spec, dedupe)
     if kind == "transitions":
         return score_transitions(prepared, spec, pairing)
     return score_histogram(prepared, spec)

@@ -1,7 +1,7 @@
 """Queries over memory-state samples of running processes: a time series per process.
 
-Events are prepared as the time-series spec says: copies removed (rows equal in
-``event_id`` are copies), times parsed with the ordered date patterns, state and process
+Events are prepared as the time-series spec says: whole-row copies removed (rows equal
+in ``event_id`` are copies), times parsed with the ordered date patterns, state and process
 canonicalized, events without a time or state left out.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlierlab.functions.dates import parse_datetime
-from outlierlab.operators.prepare import conform_types, distinct_rows, standardize
+from outlierlab.operators.prepare import conform_types, standardize
 from outlierlab.operators.ranking import rank_scores, top_per_group
 from outlierlab.operators.transitions import state_transitions, transition_counts, transition_scores
 from outlierlab.plans import duck_sql as _d
@@ -28,7 +28,7 @@ def process_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def process_event_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its parsed time and hour of day (wall clock, no zone shift)."""
-    rows = distinct_rows(process_states(spark, data_dir), "event_id")
+    rows = process_states(spark, data_dir).select("event_id", "event_time").distinct()
     rows = rows.select("event_id", parse_datetime("event_time").alias("ts"))
     return rows.withColumn("hour", F.hour("ts"))
 

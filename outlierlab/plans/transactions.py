@@ -1,8 +1,9 @@
 """Queries over card transactions: robust scores, per-customer statistics, clean-up.
 
 Every query takes a session and the folder holding the tables and returns a DataFrame.
-Transactions arrive with whole-row copies; rows equal in ``transaction_id`` are copies,
-so copies are removed by that key.
+Transactions arrive with whole-row copies (rows equal in ``transaction_id`` are copies),
+so each query prunes the table to the columns it needs, the identifier among them, and
+removes copies with one distinct aggregate over those columns.
 """
 
 from __future__ import annotations
@@ -14,7 +15,6 @@ from outlierlab.functions.dates import format_datetime, parse_datetime
 from outlierlab.functions.numbers import is_plain_decimal, parse_decimal
 from outlierlab.functions.sql_functions import register_zscore_functions
 from outlierlab.functions.text import canonical_text, word_bag
-from outlierlab.operators.prepare import distinct_rows
 from outlierlab.operators.ranking import rank_scores
 from outlierlab.operators.scoring import approx_robust_zscore, zscore
 from outlierlab.operators.stats import group_median_mad, group_moments, group_values
@@ -26,9 +26,13 @@ TXN_SPEC = "txn_amount"
 PURPOSE_SPEC = "purpose_rarity"
 
 
-def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The transactions table with whole-row copies removed."""
-    return distinct_rows(read_table(spark, data_dir, "transactions"), "transaction_id")
+def transactions(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """The transactions table pruned to ``transaction_id`` and ``columns`` (all columns
+    when none are named), with whole-row copies removed."""
+    df = read_table(spark, data_dir, "transactions")
+    if columns:
+        df = df.select("transaction_id", *[c for c in columns if c != "transaction_id"])
+    return df.distinct()
 
 
 def transaction_outlier_detection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,8 +57,9 @@ def approx_transaction_robust_zscore(spark: SparkSession, data_dir: str) -> Data
     return scored.select("transaction_id", "customer_id", "amount", "median_approx", "mad_approx", "outlier_score")
 
 
-def _amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return transactions(spark, data_dir).withColumn("amount", parse_decimal("amount"))
+def _amounts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    rows = transactions(spark, data_dir, "customer_id", "amount", *columns)
+    return rows.withColumn("amount", parse_decimal("amount"))
 
 
 def customer_amount_lists(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +82,7 @@ def customer_amount_median_mad(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_zscore_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Signed z-score of every transaction within its customer, with the customer's mean
     and population standard deviation beside it (rows without a customer left out)."""
-    rows = _amounts(spark, data_dir).filter(F.col("customer_id").isNotNull())
+    rows = _amounts(spark, data_dir, "time", "purpose").filter(F.col("customer_id").isNotNull())
     rows = rows.select("transaction_id", "customer_id", "amount", "time", "purpose")
     return zscore(rows, ["customer_id"], "amount").select(
         "transaction_id", "customer_id", "amount", "time", "purpose", "mean", "standard_deviation", "zscore"
@@ -88,7 +93,7 @@ def sql_zscore_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer mean, deviation and largest |z-score| computed in SQL by the
     registered array functions over each customer's list of amount texts."""
     register_zscore_functions(spark)
-    lists = transactions(spark, data_dir).groupBy("customer_id").agg(F.collect_list("amount").alias("amounts"))
+    lists = transactions(spark, data_dir, "customer_id", "amount").groupBy("customer_id").agg(F.collect_list("amount").alias("amounts"))
     return spark.sql(
         """
         SELECT customer_id,
@@ -109,19 +114,19 @@ def sql_zscore_functions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def canonical_purpose(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purposes as sorted sets of upper-case words."""
-    return transactions(spark, data_dir).select(
+    return transactions(spark, data_dir, "purpose").select(
         "transaction_id", "purpose", canonical_text("purpose").alias("canonical")
     )
 
 
 def purpose_word_bag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purposes as sorted bags of upper-case words, repeats and full stops kept."""
-    return transactions(spark, data_dir).select("transaction_id", "purpose", word_bag("purpose").alias("bag"))
+    return transactions(spark, data_dir, "purpose").select("transaction_id", "purpose", word_bag("purpose").alias("bag"))
 
 
 def normalized_transaction_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mixed-format time strings read with the ordered date patterns."""
-    rows = transactions(spark, data_dir).select("transaction_id", "time", parse_datetime("time").alias("ts"))
+    rows = transactions(spark, data_dir, "time").select("transaction_id", "time", parse_datetime("time").alias("ts"))
     return rows.withColumn("time_text", format_datetime("ts"))
 
 
@@ -148,7 +153,7 @@ def quarantine_reasons() -> F.Column:
 
 def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction that fails validation, with its reasons."""
-    rows = transactions(spark, data_dir).select(
+    rows = transactions(spark, data_dir, "customer_id", "amount", "time", "source_file").select(
         "transaction_id", "source_file", quarantine_reasons().alias("reasons")
     )
     return rows.filter(F.size("reasons") > 0)

@@ -74,9 +74,10 @@ def start_arrival_rows(
 
 def score_per_file(batch: DataFrame, spec: DatasetSpec, file_col: str = "source_file") -> DataFrame:
     """Score the rows of a batch of whole files, every file on its own (copies within a
-    file count once)."""
+    file count once: the file is a category, so it is among the columns copies are
+    removed on)."""
     file_spec = with_file_key(spec, file_col)
-    scored = detect_outliers(batch, file_spec, dedupe_key=[file_col, spec.identifier])
+    scored = detect_outliers(batch, file_spec)
     return scored.select(file_col, *[c for c in scored.columns if c != file_col])
 
 
