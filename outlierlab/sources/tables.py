@@ -1,10 +1,21 @@
-"""Tables stored as Parquet files in a folder, one file or folder per table."""
+"""Reading tables: Parquet folders, delimited files, text lines and in-memory rows.
+
+Delimited files are read by Spark's CSV source, so a folder of any number of files is
+split across tasks and column pruning reaches the reader. A spec-typed read declares
+every column as a string first (no inference pass over the data) and then gives the
+spec's types with the same lenient parsers the outlier job uses.
+"""
 
 from __future__ import annotations
 
 import os
+from typing import Any, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from outlierlab.operators.prepare import conform_types
+from outlierlab.spec import DatasetSpec
 
 
 def table_path(folder: str, name: str) -> str:
@@ -14,3 +25,39 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder`` (``<folder>/<name>.parquet``)."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def read_csv_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """A delimited file (or folder of files) with a header line; every column a string."""
+    return spark.read.csv(path, header=True, sep=sep, inferSchema=False)
+
+
+def read_csv_headerless(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
+    """A delimited file without a header, with caller-given column names and types
+    inferred by Spark (one extra pass over the data)."""
+    return spark.read.csv(path, header=False, sep=sep, inferSchema=True).toDF(*names)
+
+
+def spec_string_schema(spec: DatasetSpec) -> T.StructType:
+    """The spec's columns in position order, all strings."""
+    cols = sorted(spec.columns, key=lambda c: c.position)
+    return T.StructType([T.StructField(c.name, T.StringType(), True) for c in cols])
+
+
+def read_with_spec(spark: SparkSession, path: str, spec: DatasetSpec, header: bool = True) -> DataFrame:
+    """A delimited file read with the spec's delimiter and columns, typed by the spec.
+
+    Values that do not fit their declared type become NULL rather than failing the job.
+    """
+    raw = spark.read.csv(path, header=header, sep=spec.delimiter, schema=spec_string_schema(spec), enforceSchema=True)
+    return conform_types(raw, spec)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One row per line of text, in column ``value``."""
+    return spark.read.text(path)
+
+
+def table_from_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: T.StructType | str) -> DataFrame:
+    """A small table from rows held by the caller, such as a lookup list to join."""
+    return spark.createDataFrame(list(rows), schema)
