@@ -18,6 +18,7 @@ from outlierlab.functions.text import canonical_text, word_bag
 from outlierlab.operators.ranking import rank_scores
 from outlierlab.operators.scoring import approx_robust_zscore, zscore
 from outlierlab.operators.stats import group_median_mad, group_moments, group_values
+from outlierlab.operators.user import query_view
 from outlierlab.plans import duck_sql as _d
 from outlierlab.plans.detect import detect_outliers, load_spec, prepare
 from outlierlab.sources.tables import read_table
@@ -94,7 +95,8 @@ def sql_zscore_functions(spark: SparkSession, data_dir: str) -> DataFrame:
     registered array functions over each customer's list of amount texts."""
     register_zscore_functions(spark)
     lists = transactions(spark, data_dir, "customer_id", "amount").groupBy("customer_id").agg(F.collect_list("amount").alias("amounts"))
-    return spark.sql(
+    return query_view(
+        spark,
         """
         SELECT customer_id,
                any_value(mean) AS mean,
