@@ -27,15 +27,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+# Values are read as stored: surrounding blanks are data to be cleaned by the jobs.
+AS_STORED = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def read_csv_strings(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
     """A delimited file (or folder of files) with a header line; every column a string."""
-    return spark.read.csv(path, header=True, sep=sep, inferSchema=False)
+    return spark.read.options(**AS_STORED).csv(path, header=True, sep=sep, inferSchema=False)
 
 
 def read_csv_headerless(spark: SparkSession, path: str, names: Sequence[str], sep: str = ",") -> DataFrame:
     """A delimited file without a header, with caller-given column names and types
     inferred by Spark (one extra pass over the data)."""
-    return spark.read.csv(path, header=False, sep=sep, inferSchema=True).toDF(*names)
+    return spark.read.options(**AS_STORED).csv(path, header=False, sep=sep, inferSchema=True).toDF(*names)
 
 
 def spec_string_schema(spec: DatasetSpec) -> T.StructType:
@@ -49,7 +53,9 @@ def read_with_spec(spark: SparkSession, path: str, spec: DatasetSpec, header: bo
 
     Values that do not fit their declared type become NULL rather than failing the job.
     """
-    raw = spark.read.csv(path, header=header, sep=spec.delimiter, schema=spec_string_schema(spec), enforceSchema=True)
+    raw = spark.read.options(**AS_STORED).csv(
+        path, header=header, sep=spec.delimiter, schema=spec_string_schema(spec), enforceSchema=True
+    )
     return conform_types(raw, spec)
 
 

@@ -44,14 +44,19 @@ def folder(request):
     return request.getfixturevalue(request.param)
 
 
+# Spark's CSV writer trims surrounding blanks unless told not to; the data keeps them.
+EXACT = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def _same(a, b):
-    compare_rows(spark_rows(a), spark_rows(b))
+    problems = compare_rows(spark_rows(a), spark_rows(b))
+    assert not problems, "\n".join(problems)
 
 
 def test_csv_strings_round_trip(spark, folder, tmp_path):
     txn = read_table(spark, folder, "transactions")
     path = str(tmp_path / "txn")
-    txn.write.csv(path, header=True, sep="|")
+    txn.write.options(**EXACT).csv(path, header=True, sep="|")
     back = read_csv_strings(spark, path, "|")
     assert back.columns == txn.columns
     assert all(t == "string" for _, t in back.dtypes)
@@ -63,7 +68,7 @@ def test_csv_strings_round_trip(spark, folder, tmp_path):
 def test_csv_headerless_infers_types(spark, folder, tmp_path):
     ppl = read_table(spark, folder, "people")
     path = str(tmp_path / "people")
-    ppl.write.csv(path, header=False)
+    ppl.write.options(**EXACT).csv(path, header=False)
     back = read_csv_headerless(spark, path, ["id", "name", "dob"])
     assert back.columns == ["id", "name", "dob"]
     assert dict(back.dtypes)["id"] in ("int", "bigint")
@@ -76,7 +81,7 @@ def test_read_with_spec_types_like_the_job(spark, folder, tmp_path):
     txn = read_table(spark, folder, "transactions")
     cols = [c.name for c in sorted(spec.columns, key=lambda c: c.position)]
     path = str(tmp_path / "txn")
-    txn.select(*cols).write.csv(path, header=True, sep=spec.delimiter)
+    txn.select(*cols).write.options(**EXACT).csv(path, header=True, sep=spec.delimiter)
     back = read_with_spec(spark, path, spec)
     expected = conform_types(txn.select(*[F.when(F.col(c) != "", F.col(c)).alias(c) for c in cols]), spec)
     assert dict(back.dtypes)["amount"] == "double"
