@@ -202,6 +202,10 @@ AGENCY_FUZZY_BUCKETS_SQL = _d.fuzzy_buckets_sql(
     f"(SELECT {_d.canonical('agency_name')} AS value FROM payments)", tolerance=2
 )
 
+VENDOR_FUZZY_BUCKETS_SQL = _d.fuzzy_buckets_sql(
+    f"(SELECT {_d.canonical('vendor')} AS value FROM payments)", tolerance=1
+)
+
 PAYMENT_BUCKET_OUTLIERS_SQL = f"""
 WITH kept AS (
   SELECT payment_id, {_d.canonical('merchant_category')} AS merchant_category,

@@ -18,6 +18,7 @@ CASES = [
     (P.agency_name_similarity_pairs, P.AGENCY_NAME_SIMILARITY_PAIRS_SQL),
     (P.agency_acronym_pairs, P.AGENCY_ACRONYM_PAIRS_SQL),
     (P.agency_fuzzy_buckets, P.AGENCY_FUZZY_BUCKETS_SQL),
+    (P.vendor_fuzzy_buckets, P.VENDOR_FUZZY_BUCKETS_SQL),
     (P.payment_bucket_outlier_detection, P.PAYMENT_BUCKET_OUTLIERS_SQL),
     (P.top_rarest_payments, P.TOP_RAREST_PAYMENTS_SQL),
 ]
