@@ -29,3 +29,42 @@ def test_matches_reference(spark, request, which, query, sql):
     got = spark_rows(query(spark, folder))
     want = duck_rows(folder, sql)
     assert compare_rows(got, want, rel=1e-7) == []
+
+
+@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
+def test_approx_robust_zscore_against_brute_force(spark, request, which):
+    import math
+    from collections import defaultdict
+
+    from outlierlab.operators.stats import MAD_SCALE
+
+    folder = request.getfixturevalue(which)
+    approx = T.approx_transaction_robust_zscore(spark, folder).collect()
+    exact = T.transaction_outlier_detection(spark, folder).collect()
+    def key(r):
+        return (r["transaction_id"], r["customer_id"], r["amount"])
+
+    assert sorted(map(key, approx), key=repr) == sorted(map(key, exact), key=repr)
+
+    groups = defaultdict(list)
+    for r in approx:
+        groups[r["customer_id"]].append(r)
+
+    def lower_median(xs):
+        # Groups here are far smaller than the sketch accuracy, so the sketch is exact:
+        # the smallest value with at least half of the values at or below it.
+        s = sorted(xs)
+        return s[math.ceil(len(s) / 2) - 1]
+
+    for rows in groups.values():
+        med = lower_median([r["amount"] for r in rows])
+        mad = lower_median([abs(r["amount"] - med) for r in rows])
+        for r in rows:
+            assert r["median_approx"] == med
+            assert r["mad_approx"] == mad
+            dev = abs(r["amount"] - med)
+            if mad == 0:
+                want = math.inf if dev > 0 else None
+                assert r["outlier_score"] == want
+            else:
+                assert math.isclose(r["outlier_score"], dev / (MAD_SCALE * mad), rel_tol=1e-12)
