@@ -53,14 +53,54 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def parse_datetime(c: Column | str, patterns: tuple[str, ...] | list[str] = DATE_PATTERNS) -> Column:
+# Pattern letters whose text shape the guard below knows: numeric fields, and month
+# names for three or more M.
+_SHAPED_LETTERS = set("yMdHmsS")
+
+
+def shape(pattern: str) -> str | None:
+    """A regular expression every text the pattern can parse matches, or None when the
+    pattern uses letters outside ``yMdHmsS``.
+
+    Numeric fields become runs of ASCII digits (with an optional sign), month names runs
+    of letters and literals themselves; it is case-insensitive because Spark's parser
+    is. It is a necessary condition, never a sufficient one: ``try_to_timestamp`` still
+    decides."""
+    out = []
+    for part in re.split(r"('[^']*')", pattern):
+        if part.startswith("'"):
+            out.append(re.escape(part[1:-1]))
+            continue
+        for run, letter in re.findall(r"(([A-Za-z])\2*|[^A-Za-z])", part):
+            if not letter:
+                out.append(re.escape(run))
+            elif letter not in _SHAPED_LETTERS:
+                return None
+            elif letter == "M" and len(run) >= 3:
+                out.append("[A-Za-z]+")
+            else:
+                out.append("[+-]?[0-9]+")
+    return "(?i)^" + "".join(out) + "$"
+
+
+def parse_datetime(
+    c: Column | str, patterns: tuple[str, ...] | list[str] = DATE_PATTERNS, guard: bool = True
+) -> Column:
     """Timestamp read by the first pattern that matches the whole text, else NULL.
 
     The text is used as stored: surrounding blanks or trailing text make it unreadable.
-    Each attempt is a native ``try_to_timestamp`` with a constant format.
+    Each attempt is a native ``try_to_timestamp`` with a constant format. With ``guard``
+    an attempt runs only on text of the pattern's shape (see :func:`shape`): a failed
+    parse costs the JVM an exception, so skipping attempts that cannot succeed makes
+    the usual case, text in one of the later patterns, several times cheaper. The
+    result is the same either way.
     """
     col = _col(c)
-    attempts = [F.try_to_timestamp(col, F.lit(lenient(p))) for p in patterns]
+    attempts = []
+    for p in patterns:
+        attempt = F.try_to_timestamp(col, F.lit(lenient(p)))
+        regex = shape(p) if guard else None
+        attempts.append(F.when(col.rlike(regex), attempt) if regex else attempt)
     return F.coalesce(*attempts)
 
 
