@@ -11,7 +11,10 @@ edit distance k, and every candidate is then verified with Spark's ``levenshtein
   all strings reachable by deleting up to k characters are the keys.
 
 Work grows with the number of distinct values and true matches, never with the
-square of a group.
+square of a group. A blocking key shared by very many values (same-length names with a
+common ending, or the empty deletion variant every short value has) would still make one
+task verify a quadratic number of candidates; such keys are cut into a grid of parts,
+see :func:`spread_join`.
 """
 
 from __future__ import annotations
@@ -64,6 +67,46 @@ def _deletion_variants(df: DataFrame, norm: str, k: int) -> DataFrame:
     return out.dropDuplicates()
 
 
+# Side of the grid cell a blocking key is cut into: one task verifies at most
+# GRID_SIDE * GRID_SIDE candidate pairs of a key.
+GRID_SIDE = 2000
+
+
+def spread_join(left: DataFrame, right: DataFrame, keys: list[str], side: int | None = None) -> DataFrame:
+    """Inner equi-join on ``keys`` where a key matching more than ``side**2`` row pairs is
+    spread over tasks: its left rows are cut into ``a = ceil(n_left / side)`` parts and
+    its right rows into ``b = ceil(n_right / side)`` parts by a hash of the row, each
+    left row is copied to the ``b`` right parts and each right row to the ``a`` left
+    parts, and part (i, j) is joined on its own. Every pair of rows still meets exactly
+    once, and no task pairs more than ``side**2`` rows of one key. Other keys join as
+    usual. The parts are a deterministic function of the row, so a retried task sees
+    the same rows."""
+    side = side or GRID_SIDE
+    # Rows per key on each side, in one aggregate over the keys of both sides.
+    tagged = left.select(*keys, F.lit(True).alias("__left")).unionByName(
+        right.select(*keys, F.lit(False).alias("__left"))
+    )
+    counts = tagged.groupBy(*keys).agg(
+        F.count_if(F.col("__left")).alias("__nl"), F.count_if(~F.col("__left")).alias("__nr")
+    )
+    grid = counts.filter(F.col("__nl") * F.col("__nr") > side * side).select(
+        *keys,
+        F.ceil(F.col("__nl") / side).cast("int").alias("__ga"),
+        F.ceil(F.col("__nr") / side).cast("int").alias("__gb"),
+    )
+
+    def lay(df: DataFrame, own: str, other: str, own_out: str, other_out: str) -> DataFrame:
+        cols = df.columns
+        g = df.join(grid, keys, "left")
+        part = F.when(F.col(own).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*cols), F.col(own)))
+        copies = F.when(F.col(other).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(other) - 1))
+        return g.select(*cols, part.cast("int").alias(own_out), F.explode(copies).alias(other_out))
+
+    lg = lay(left, "__ga", "__gb", "__pa", "__pb")
+    rg = lay(right, "__gb", "__ga", "__pb", "__pa")
+    return lg.join(rg, [*keys, "__pa", "__pb"]).drop("__pa", "__pb")
+
+
 def similarity_join(left: DataFrame, lkey: str, right: DataFrame, rkey: str, k: int) -> DataFrame:
     """Pairs of rows whose keys lie within edit distance ``k`` (unit costs, in characters).
 
@@ -77,14 +120,15 @@ def similarity_join(left: DataFrame, lkey: str, right: DataFrame, rkey: str, k:
     R = right.select(*[F.col(c).alias(f"r_{c}") for c in rcols]).withColumn("__rn", F.col(f"r_{rkey}"))
     out_cols = [*[f"l_{c}" for c in lcols], *[f"r_{c}" for c in rcols]]
     if k == 0:
-        cand = L.join(R, F.col("__ln") == F.col("__rn")).select(*out_cols, "__ln", "__rn")
+        cand = spread_join(L.withColumn("__key", F.col("__ln")), R.withColumn("__key", F.col("__rn")), ["__key"])
+        cand = cand.select(*out_cols, "__ln", "__rn")
     else:
         seg = _segments(L, "__ln", k).select(*[f"l_{c}" for c in lcols], "__ln", "__len", "__i", "__seg")
         prb = _probes(R, "__rn", k).select(*[f"r_{c}" for c in rcols], "__rn", "__len", "__i", "__seg")
-        long_pairs = seg.join(prb, ["__len", "__i", "__seg"]).select(*out_cols, "__ln", "__rn")
+        long_pairs = spread_join(seg, prb, ["__len", "__i", "__seg"]).select(*out_cols, "__ln", "__rn")
         short_l = _deletion_variants(L.filter(F.length("__ln") <= k), "__ln", k)
         short_r = _deletion_variants(R.filter(F.length("__rn") <= 2 * k), "__rn", k)
-        short_pairs = short_l.join(short_r, "__var").select(*out_cols, "__ln", "__rn")
+        short_pairs = spread_join(short_l, short_r, ["__var"]).select(*out_cols, "__ln", "__rn")
         cand = long_pairs.unionByName(short_pairs).dropDuplicates()
     dist = F.levenshtein(F.col("__ln"), F.col("__rn"), k)
     out = cand.withColumn("distance", dist).filter(F.col("distance") >= 0)
