@@ -123,13 +123,19 @@ def similarity_join(left: DataFrame, lkey: str, right: DataFrame, rkey: str, k:
         cand = spread_join(L.withColumn("__key", F.col("__ln")), R.withColumn("__key", F.col("__rn")), ["__key"])
         cand = cand.select(*out_cols, "__ln", "__rn")
     else:
-        seg = _segments(L, "__ln", k).select(*[f"l_{c}" for c in lcols], "__ln", "__len", "__i", "__seg")
-        prb = _probes(R, "__rn", k).select(*[f"r_{c}" for c in rcols], "__rn", "__len", "__i", "__seg")
-        long_pairs = spread_join(seg, prb, ["__len", "__i", "__seg"]).select(*out_cols, "__ln", "__rn")
+        # One join for both kinds of blocking key: (0, length, segment number, segment)
+        # for values longer than k, (1, 0, 0, deletion variant) for short ones.
+        lc = [f"l_{c}" for c in lcols]
+        rc = [f"r_{c}" for c in rcols]
+        seg = _segments(L, "__ln", k).select(*lc, "__ln", F.lit(0).alias("__kind"), "__len", "__i", "__seg")
+        prb = _probes(R, "__rn", k).select(*rc, "__rn", F.lit(0).alias("__kind"), "__len", "__i", "__seg")
         short_l = _deletion_variants(L.filter(F.length("__ln") <= k), "__ln", k)
         short_r = _deletion_variants(R.filter(F.length("__rn") <= 2 * k), "__rn", k)
-        short_pairs = spread_join(short_l, short_r, ["__var"]).select(*out_cols, "__ln", "__rn")
-        cand = long_pairs.unionByName(short_pairs).dropDuplicates()
+        short = [F.lit(1).alias("__kind"), F.lit(0).alias("__len"), F.lit(0).alias("__i"), F.col("__var").alias("__seg")]
+        lkeys = seg.unionByName(short_l.select(*lc, "__ln", *short))
+        rkeys = prb.unionByName(short_r.select(*rc, "__rn", *short))
+        cand = spread_join(lkeys, rkeys, ["__kind", "__len", "__i", "__seg"])
+        cand = cand.select(*out_cols, "__ln", "__rn").dropDuplicates()
     dist = F.levenshtein(F.col("__ln"), F.col("__rn"), k)
     out = cand.withColumn("distance", dist).filter(F.col("distance") >= 0)
     return out.drop("__ln", "__rn")
@@ -175,10 +181,14 @@ def acronym_pairs(values: DataFrame, col: str, k: int = 0) -> DataFrame:
 
 
 def _name_pairs(vals: DataFrame, k: int) -> DataFrame:
-    plain = _similar(vals, k).select(F.col("name_a").alias("a"), F.col("name_b").alias("b"))
-    acro = _acronyms(vals, k).select(F.col("long_name").alias("a"), F.col("short_name").alias("b"))
-    cand = plain.unionByName(acro)
-    cand = cand.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).dropDuplicates()
+    # One similarity join yields both kinds of candidate: every value is probed under
+    # its lower-cased text, and a multi-part value also under its lower-cased initials.
+    # This is a superset of the plain and acronym pairs; the exact name distance below
+    # decides.
+    plain = vals.select("v", F.lower("v").alias("n"))
+    acro = vals.filter(is_multi_part("v")).select("v", F.lower(initials("v")).alias("n"))
+    found = similarity_join(plain.unionByName(acro), "n", plain, "n", k).filter(F.col("l_v") != F.col("r_v"))
+    cand = found.select(F.least("l_v", "r_v").alias("a"), F.greatest("l_v", "r_v").alias("b")).dropDuplicates()
     a, b = F.col("a"), F.col("b")
     plain_d = F.levenshtein(F.lower(a), F.lower(b))
     ma, mb = is_multi_part(a), is_multi_part(b)
