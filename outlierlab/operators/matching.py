@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from outlierlab.functions.text import initials, is_multi_part
 from outlierlab.operators.lineage import checkpointed
@@ -97,8 +98,10 @@ def spread_join(left: DataFrame, right: DataFrame, keys: list[str], side: int |
 
     def lay(df: DataFrame, own: str, other: str, own_out: str, other_out: str) -> DataFrame:
         cols = df.columns
+        # Map columns cannot be hashed; rows equal in the rest simply share a part.
+        hashed = [f.name for f in df.schema.fields if not isinstance(f.dataType, T.MapType)]
         g = df.join(grid, keys, "left")
-        part = F.when(F.col(own).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*cols), F.col(own)))
+        part = F.when(F.col(own).isNull(), F.lit(0)).otherwise(F.pmod(F.xxhash64(*hashed), F.col(own)))
         copies = F.when(F.col(other).isNull(), F.array(F.lit(0))).otherwise(F.sequence(F.lit(0), F.col(other) - 1))
         return g.select(*cols, part.cast("int").alias(own_out), F.explode(copies).alias(other_out))
 

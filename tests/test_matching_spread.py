@@ -23,6 +23,14 @@ def test_spread_join_equals_plain_join(spark):
         assert compare_rows(spark_rows(got), spark_rows(want)) == []
 
 
+def test_spread_join_with_map_columns(spark):
+    left = spark.createDataFrame([("x", i, {"a": i}) for i in range(9)], "k string, a int, m map<string,int>")
+    right = spark.createDataFrame([("x", i) for i in range(5)], "k string, b int")
+    got = matching.spread_join(left, right, ["k"], 2).select("k", "a", "b")
+    want = left.join(right, ["k"]).select("k", "a", "b")
+    assert compare_rows(spark_rows(got), spark_rows(want)) == []
+
+
 def spread_join(left, right, side):
     return matching.spread_join(left, right, ["k"], side).select("k", "a", "b")
 
