@@ -1,42 +1,33 @@
-"""Cutting lineage of small intermediate tables that later steps read many times.
+"""Writing intermediate tables that later steps read many times.
 
 A table used by several branches of one plan is otherwise re-derived in each branch.
-``checkpointed`` writes it once as Parquet under the cluster's checkpoint folder (a
-shared, reliable location, so the copy survives lost executors) and continues from the
-written copy. Unlike an RDD checkpoint, which computes its input once for the action
-and again for the write, the table is computed once; reading it back also gives the
-optimizer its true size for choosing join strategies.
+``checkpointed`` writes it once as Parquet in a folder that all executors share, so the
+copy survives lost executors, and continues from the written copy. Unlike an RDD
+checkpoint, which computes its input once for the action and again for the write, the
+table is computed once; reading it back also gives the optimizer its true size for
+choosing join strategies.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
-def ensure_checkpoint_dir(df: DataFrame) -> str:
-    """The session's checkpoint folder. It is read from ``spark.checkpoint.dir``; only a
-    local-mode session without one gets a fresh temporary folder."""
-    sc = df.sparkSession.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    conf = sc.getConf().get("spark.checkpoint.dir", None)
-    if conf:
-        sc.setCheckpointDir(conf)
-    elif sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-    else:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
-    return sc.getCheckpointDir()
+def intermediate_folder(spark: SparkSession) -> str:
+    """Where the session keeps intermediate tables: its checkpoint folder
+    (``spark.checkpoint.dir``), else a folder beside its warehouse tables. Both are
+    settings of the session that every executor can reach."""
+    sc = spark.sparkContext
+    folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
+    return folder or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "intermediate")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """``df`` computed once, written as Parquet to a new folder under the checkpoint
-    folder, and read back."""
-    path = os.path.join(ensure_checkpoint_dir(df), "tables", uuid.uuid4().hex)
+    """``df`` computed once, written as Parquet to a new folder among the session's
+    intermediate tables, and read back."""
+    path = os.path.join(intermediate_folder(df.sparkSession), "tables", uuid.uuid4().hex)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
