@@ -26,6 +26,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 #: Documents dealt to one packing task, on average.
 GROUP_DOCUMENTS = 100_000
+#: Texts whose tokens a worker holds at once.
+TEXTS_AT_ONCE = 200
 
 #: How the byte-level vocabulary splits text before merging, as its publisher states it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,26 +64,24 @@ def token_pieces(
     0. Null and empty texts give that one token. Each row gives its own pieces, also
     where an id repeats or is null. ``tokenizer_dir`` defaults to $TOKENIZER_DIR."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
-    docs = documents.select(F.col(id_col), F.col(text_col).alias("text"))
+    docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    def cut(texts: pd.Series) -> pd.Series:
+    def cut(batches):
         encode = load_tokenizer(folder).encode_to_numpy
-        rows = []
-        for text in texts:
-            ids = encode(text, allowed_special="all") if text else []
-            ids = np.append(np.asarray(ids, dtype="<u4"), np.uint32(END_OF_DOCUMENT)).astype("<u4")
-            starts = piece_starts(len(ids), limit)
-            rows.append([ids[a:b].tobytes() for a, b in zip(starts, [*starts[1:], len(ids)])])
-        return pd.Series(rows, dtype=object)
-
-    length = (F.octet_length("ids") / 4).cast("long")
-    first = (F.octet_length(F.col("parts")[0]) / 4).cast("long")
-    start = F.when(F.col("piece") == 0, F.lit(0)).otherwise(first + (F.col("piece") - 1) * F.lit(limit)).cast("long")
-    return (
-        docs.select(id_col, F.pandas_udf(cut, "array<binary>")("text").alias("parts"))
-        .select(id_col, "parts", F.posexplode("parts").alias("piece", "ids"))
-        .select(id_col, "piece", start.alias("start"), length.alias("length"), "ids")
-    )
+        for batch in batches:
+            for at in range(0, len(batch), TEXTS_AT_ONCE):
+                rows = []
+                for own, text in batch.iloc[at : at + TEXTS_AT_ONCE].itertuples(index=False):
+                    ids = np.append(encode(text, allowed_special="all") if text else [], END_OF_DOCUMENT).astype("<u4")
+                    starts = piece_starts(len(ids), limit)
+                    rows += [
+                        (own, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)]))
+                    ]
+                yield pd.DataFrame(rows, columns=["id", "piece", "start", "length", "ids"])
+
+    id_type = docs.schema["id"].dataType.simpleString()
+    pieces = docs.mapInPandas(cut, f"id {id_type}, piece int, start long, length long, ids binary")
+    return pieces.withColumnRenamed("id", id_col)
 
 
 def place(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -118,12 +118,12 @@ def place(lengths: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
 
 def pack_pieces(pieces: DataFrame, groups: int, limit: int = SEQUENCE_TOKENS) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``. Needs a column ``length`` from 1 to
-    ``limit``; every other column is carried along. ``groups`` is the number of packing
-    tasks. Rows of one sequence fill it from offset 0 without gaps."""
+    ``limit``; every other column is carried along, so leave out wide ones such as the
+    tokens. ``groups`` is the number of packing tasks. Rows of one sequence fill it from offset 0 without gaps."""
     schema = T.StructType(
         [*pieces.schema.fields, T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
     )
-    group = F.pmod(F.xxhash64(*[c for c, kind in pieces.dtypes if kind != "binary"]), F.lit(groups))
+    group = F.pmod(F.xxhash64(*pieces.columns), F.lit(groups))
 
     def pack(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         sequence, offset = place(rows["length"].to_numpy(), limit)
@@ -132,5 +132,16 @@ def pack_pieces(pieces: DataFrame, groups: int, limit: int = SEQUENCE_TOKENS) ->
     return pieces.withColumn("packing_group", group).groupBy("packing_group").applyInPandas(pack, schema)
 
 
-def packing_groups(documents: DataFrame) -> int:
-    return 1 + documents.count() // GROUP_DOCUMENTS
+def pack_documents(
+    documents: DataFrame,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    tokenizer_dir: str | None = None,
+    limit: int = SEQUENCE_TOKENS,
+) -> DataFrame:
+    """The index of the packed sequences: (id, piece, start, length, ids_crc32, sequence_id,
+    offset), one row per piece. ``ids_crc32`` tells whether tokens cut out again, by
+    ``token_pieces``, are the ones that were packed."""
+    pieces = token_pieces(documents, id_col, text_col, tokenizer_dir, limit)
+    index = pieces.select(id_col, "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return pack_pieces(index, 1 + documents.count() // GROUP_DOCUMENTS, limit)

@@ -117,10 +117,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in training sequences of 2048 tokens."""
-    documents = read_table(spark, folder, "documents")
-    pieces = packing.token_pieces(documents, limit=2048)
-    pieces = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
-    return packing.pack_pieces(pieces, packing.packing_groups(documents), limit=2048)
+    return packing.pack_documents(read_table(spark, folder, "documents"), limit=2048)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
