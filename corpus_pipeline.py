@@ -44,8 +44,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces with their token ids, sequence and offset."""
-    return packing.pack_pieces(packing.token_pieces(docs), packing.packing_groups(docs))
+    """Which piece of which document lies where in the training sequences."""
+    return packing.pack_documents(docs)
 
 
 STAGES = [
