@@ -32,6 +32,8 @@ MAX_BITS = 2
 PAIRED_MEMBERS = 64
 #: Rows of shared signatures that may be sent to every executor (about 20 bytes each).
 BROADCAST_ROWS = 400_000
+#: Signatures that one task makes.
+TASK_SIGNATURES = 1_000_000
 
 
 def simhash(text: str | None, shingle_words: int) -> int:
@@ -70,6 +72,7 @@ def _signed(mask: int) -> int:
 
 def _signatures(values: DataFrame, masks: list[int]) -> DataFrame:
     """(value, slot, rest): each value under every mask, slot being the mask's number."""
+    values = values.repartition(1 + values.count() * len(masks) // TASK_SIGNATURES)
     slots = F.posexplode(F.array(*[F.lit(_signed(m)).cast("long") for m in masks])).alias("slot", "mask")
     return values.select("value", slots).select("value", "slot", F.col("value").bitwiseAND(F.col("mask")).alias("rest"))
 
