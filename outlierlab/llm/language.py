@@ -29,6 +29,8 @@ UNKNOWN = "und"
 #: share one number.
 CLASSES = 64
 STRETCH = 1024
+#: Texts whose letters a worker holds at once.
+TEXTS_AT_ONCE = 1_000
 
 
 @lru_cache(maxsize=1)
@@ -170,15 +172,14 @@ def predict_languages(documents: DataFrame, samples: tuple[tuple[str, str], ...]
 
     def predict(texts: pd.Series) -> pd.DataFrame:
         lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
-        if names:
+        for at in range(0, len(texts) if names else 0, TEXTS_AT_ONCE):
             classes, tables, bits = _automata(samples)
-            read = [_letters(t or "") for t in texts]
+            read = [_letters(t or "") for t in texts.iloc[at : at + TEXTS_AT_ONCE]]
             some = [i for i, t in enumerate(read) if t.any()]
-            parsed = [classes[read[i]] for i in some]
             if some:
-                cost = _phrases(parsed, tables) * bits
-                best = cost.argmin(axis=1)
-                lang[some] = np.array(names, object)[best]
+                cost = _phrases([classes[read[i]] for i in some], tables) * bits
+                some = np.array(some) + at
+                lang[some] = np.array(names, object)[cost.argmin(axis=1)]
                 ranked = np.sort(cost, axis=1)
                 score[some] = 1 - ranked[:, 0] / ranked[:, 1] if len(names) > 1 else 1.0
         return pd.DataFrame({"lang": lang, "score": score})
