@@ -103,7 +103,9 @@ def scan_unseen(
         return pd.Series(found, dtype=object)
 
     kind = "array<struct<kind:string,version:string,spans:array<struct<start:int,end:int>>>>"
-    found = chosen.select("blob", F.pandas_udf(scan, kind)("text", "todo").alias("found"))
+    # Declared as not deterministic, the scan is neither repeated nor moved before the join.
+    once = F.pandas_udf(scan, kind).asNondeterministic()
+    found = chosen.select("blob", once("text", "todo").alias("found"))
     return found.select("blob", F.inline("found"))
 
 
