@@ -45,7 +45,8 @@ def main(argv: list[str] | None = None) -> int:
     if not SparkConf().contains("spark.ui.enabled"):
         # The web UI stays off unless the submit command turns it on.
         builder = builder.config("spark.ui.enabled", "false")
-    spark = builder.getOrCreate()
+    # Times in the data are wall-clock values; UTC has no hours that are skipped or repeated.
+    spark = builder.config("spark.sql.session.timeZone", "UTC").getOrCreate()
     try:
         if args.job == "score-spec":
             report = run_spec_job(spark, args.spec, args.input, args.output, args.pairing, args.mode)

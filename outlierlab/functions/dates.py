@@ -53,19 +53,18 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-# Pattern letters whose text shape the guard below knows: numeric fields, and month
-# names for three or more M.
+# Pattern letters whose text shape is known: numeric fields, and month names for three
+# or more M.
 _SHAPED_LETTERS = set("yMdHmsS")
 
 
 def shape(pattern: str) -> str | None:
-    """A regular expression every text the pattern can parse matches, or None when the
-    pattern uses letters outside ``yMdHmsS``.
+    """A regular expression for the texts a pattern takes, or None when the pattern uses
+    letters outside ``yMdHmsS``.
 
-    Numeric fields become runs of ASCII digits (with an optional sign), month names runs
-    of letters and literals themselves; it is case-insensitive because Spark's parser
-    is. It is a necessary condition, never a sufficient one: ``try_to_timestamp`` still
-    decides."""
+    One- and two-letter fields take one or two ASCII digits, longer ones as many as they
+    have letters; month names are letters in any case; literals stand for themselves.
+    ``try_to_timestamp`` then decides whether the text is a valid date."""
     out = []
     for part in re.split(r"('[^']*')", pattern):
         if part.startswith("'"):
@@ -79,29 +78,26 @@ def shape(pattern: str) -> str | None:
             elif letter == "M" and len(run) >= 3:
                 out.append("[A-Za-z]+")
             else:
-                out.append("[+-]?[0-9]+")
-    return "(?i)^" + "".join(out) + "$"
+                out.append("[0-9]{1,2}" if len(run) <= 2 else "[0-9]{%d}" % len(run))
+    return "^" + "".join(out) + r"\z"
 
 
-def parse_datetime(
-    c: Column | str, patterns: tuple[str, ...] | list[str] = DATE_PATTERNS, guard: bool = True
-) -> Column:
+def parse_exact(c: Column | str, pattern: str) -> Column:
+    """Timestamp of a text that has the pattern's shape and is a valid date, else NULL.
+    Spark's own parser also takes signs, more digits and literals in the other case."""
+    col, regex = _col(c), shape(pattern)
+    attempt = F.try_to_timestamp(col, F.lit(lenient(pattern)))
+    return F.when(col.rlike(regex), attempt) if regex else attempt
+
+
+def parse_datetime(c: Column | str, patterns: tuple[str, ...] | list[str] = DATE_PATTERNS) -> Column:
     """Timestamp read by the first pattern that matches the whole text, else NULL.
 
     The text is used as stored: surrounding blanks or trailing text make it unreadable.
-    Each attempt is a native ``try_to_timestamp`` with a constant format. With ``guard``
-    an attempt runs only on text of the pattern's shape (see :func:`shape`): a failed
-    parse costs the JVM an exception, so skipping attempts that cannot succeed makes
-    the usual case, text in one of the later patterns, several times cheaper. The
-    result is the same either way.
+    A pattern is attempted only on text of its shape, which also saves the JVM an
+    exception for every attempt that cannot succeed.
     """
-    col = _col(c)
-    attempts = []
-    for p in patterns:
-        attempt = F.try_to_timestamp(col, F.lit(lenient(p)))
-        regex = shape(p) if guard else None
-        attempts.append(F.when(col.rlike(regex), attempt) if regex else attempt)
-    return F.coalesce(*attempts)
+    return F.coalesce(*[parse_exact(c, p) for p in patterns])
 
 
 def format_datetime(c: Column | str) -> Column:

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from outlierlab.functions.dates import shape
 from outlierlab.functions.numbers import PLAIN_DECIMAL
 
 _PLAIN = PLAIN_DECIMAL.replace("\\", "\\\\")
@@ -22,11 +23,15 @@ ZSCORE_FUNCTIONS = (
         RETURN try_divide(
           aggregate(filter(xs, x -> {_NUM}), 0D, (acc, x) -> acc + cast(trim(x) AS DOUBLE)),
           size(filter(xs, x -> {_NUM})))""",
-    # Population standard deviation of the plain decimal texts of an array, given their mean.
+    # Population standard deviation of the plain decimal texts of an array, given their
+    # mean; exactly 0 when all are equal, whatever the mean's rounding.
     f"""CREATE OR REPLACE TEMPORARY FUNCTION array_stddev(xs ARRAY<STRING>, mean DOUBLE) RETURNS DOUBLE
-        RETURN sqrt(try_divide(
-          aggregate(filter(xs, x -> {_NUM}), 0D, (acc, x) -> acc + pow(cast(trim(x) AS DOUBLE) - mean, 2)),
-          size(filter(xs, x -> {_NUM}))))""",
+        RETURN CASE
+          WHEN array_min(transform(filter(xs, x -> {_NUM}), x -> cast(trim(x) AS DOUBLE)))
+             = array_max(transform(filter(xs, x -> {_NUM}), x -> cast(trim(x) AS DOUBLE))) THEN 0D
+          ELSE sqrt(try_divide(
+            aggregate(filter(xs, x -> {_NUM}), 0D, (acc, x) -> acc + pow(cast(trim(x) AS DOUBLE) - mean, 2)),
+            size(filter(xs, x -> {_NUM})))) END""",
     # Signed z-score of an amount text; NULL when it is not a number or the deviation is 0.
     f"""CREATE OR REPLACE TEMPORARY FUNCTION zscore(x STRING, mean DOUBLE, sd DOUBLE) RETURNS DOUBLE
         RETURN CASE WHEN {_NUM} AND sd > 0 THEN (cast(trim(x) AS DOUBLE) - mean) / sd END""",
@@ -47,8 +52,10 @@ def register_age_function(
     NULL. The as-of year defaults to the current year."""
     year = str(int(as_of_year)) if as_of_year is not None else "year(current_date())"
     pat = pattern.replace("'", "''")
+    texts = shape(pattern)
+    fits = f"dob RLIKE r'{texts}'" if texts and "'" not in texts else "true"
     spark.sql(
         f"""CREATE OR REPLACE TEMPORARY FUNCTION {name}(dob STRING) RETURNS INT
-            RETURN {year} - year(try_to_timestamp(dob, '{pat}'))"""
+            RETURN CASE WHEN {fits} THEN {year} - year(try_to_timestamp(dob, '{pat}')) END"""
     )
     return name

@@ -11,7 +11,7 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from outlierlab.functions.dates import DATE_PATTERNS, format_datetime, parse_datetime
+from outlierlab.functions.dates import DATE_PATTERNS, format_datetime, parse_datetime, parse_exact
 from outlierlab.functions.text import canonical_text, word_bag
 from outlierlab.operators.scoring import bucket_label
 
@@ -53,7 +53,7 @@ def derive_age(
     (by default the current year) minus the birth year, the birthday ignored. Text
     that does not match ``fmt`` whole, or is not a valid date, gives NULL."""
     year = F.lit(int(as_of_year)) if as_of_year is not None else F.year(F.current_date())
-    return df.withColumn(alias, (year - F.year(F.try_to_timestamp(F.col(col), F.lit(fmt)))).cast("int"))
+    return df.withColumn(alias, (year - F.year(parse_exact(col, fmt))).cast("int"))
 
 
 def assign_buckets(df: DataFrame, features: Sequence[str], alias: str = "bucket") -> DataFrame:

@@ -1,59 +1,47 @@
-"""The shape guard of date parsing never changes a result: guarded and unguarded
-parsing agree on every date text of the tables and on edge cases built here."""
+"""Which texts the ordered date patterns read. Times are compared as text."""
 
 import pytest
-from pyspark.sql import functions as F
 
-from outlierlab.functions.dates import DATE_PATTERNS, parse_datetime, shape
-from outlierlab.sources.tables import read_table
-
-COLUMNS = [
-    ("transactions", "time"),
-    ("process_states", "event_time"),
-    ("payments", "transaction_date"),
-    ("payments", "posted_date"),
-    ("people", "dob"),
-]
-
-EDGE_CASES = [
-    "2017-08-08T04:06:26Z", "2017-08-08t04:06:26z", "2017-08-08T04:06:26",
-    "03/04/2017 10:00:00", "3/4/2017 9:05:00", "13/04/2017 10:00:00", "02/30/2017 10:00:00",
-    " 03/04/2017 10:00:00", "03/04/2017 10:00:00 UTC", "03/04/2017  10:00:00",
-    "13-Feb-2017 10:00:00", "13-feb-2017 10:00:00", "13-FEB-2017 10:00:00", "13-Febr-2017 10:00:00",
-    "13.Feb.2017 10:00:00", "13.02.2017", "13.02.2017 10:00:00", "13-02-2017",
-    "2017-02-13 10:00:00.123", "2017-02-13 10:00:00.5", "2017-02-13", "2017-13-02 10:00:00",
-    "2017/13/02 10:00:00", "2017/02/13 10:00:00", "2017-Feb-13 10:00:00",
-    "+2017-02-13", "-2017-02-13", "02-13-2017 10:00:00", "0002-02-13", "20170213",
-    "", "N/A", "abc", "--", "2017-02-13T", None,
+from outlierlab.functions.dates import DATE_PATTERNS, format_datetime, parse_datetime, shape
+
+READ = {
+    "2017-08-08T04:06:26Z": "08/08/2017 04:06:26",
+    "2017-08-08T04:06:26": "08/08/2017 04:06:26",
+    "03/04/2017 10:00:00": "03/04/2017 10:00:00",
+    "3/4/2017 9:05:00": "03/04/2017 09:05:00",
+    "13/04/2017 10:00:00": "04/13/2017 10:00:00",
+    "2017/13/02 10:00:00": "02/13/2017 10:00:00",
+    "13-02-2017": "02/13/2017 00:00:00",
+    "13-Feb-2017 10:00:00": "02/13/2017 10:00:00",
+    "13.02.2017": "02/13/2017 00:00:00",
+    "2017-02-13 10:00:00.123": "02/13/2017 10:00:00",
+    "2017-02-13": "02/13/2017 00:00:00",
+    "2017-Feb-13 10:00:00": "02/13/2017 10:00:00",
+}
+UNREADABLE = [
+    "003/04/2017 10:00:00", "2017-02-13 10:00:00.5", "-2017-02-13", "+2017-02-13", "2017-08-08t04:06:26z",
+    "02/30/2017 10:00:00", " 03/04/2017 10:00:00", "03/04/2017 10:00:00 UTC", "03/04/2017  10:00:00",
+    "2017-02-13\n", "13-Febr-2017 10:00:00", "20170213", "2017-02-13T", "", "N/A", None,
 ]
 
 
-@pytest.mark.parametrize("which", ["sf_mid", "odd_dir"])
-def test_guard_keeps_results_on_tables(spark, request, which):
-    folder = request.getfixturevalue(which)
-    for table, col in COLUMNS:
-        df = read_table(spark, folder, table)
-        if dict(df.dtypes)[col] != "string":
-            continue
-        diff = df.filter(~parse_datetime(col).eqNullSafe(parse_datetime(col, guard=False)))
-        assert diff.count() == 0, (table, col)
-
-
-def test_guard_keeps_results_on_edge_cases(spark):
-    df = spark.createDataFrame([(v,) for v in EDGE_CASES], "t string")
-    # Compared inside Spark: some texts parse to years Python cannot hold.
-    g, u = parse_datetime("t"), parse_datetime("t", guard=False)
-    rows = df.select("t", g.eqNullSafe(u).alias("same"), g.isNotNull().alias("parsed")).collect()
-    for r in rows:
-        assert r["same"], r["t"]
-    parsed = {r["t"]: r["parsed"] for r in rows}
-    assert parsed["2017-08-08t04:06:26z"]
-    assert parsed["13-feb-2017 10:00:00"]
-    assert parsed["-2017-02-13"]
-    assert not parsed[" 03/04/2017 10:00:00"]
+def test_texts_are_read_by_the_first_pattern_that_fits(spark):
+    df = spark.createDataFrame([(v,) for v in [*READ, *UNREADABLE]], "t string")
+    found = {r[0]: r[1] for r in df.select("t", format_datetime(parse_datetime("t"))).collect()}
+    assert found == READ | dict.fromkeys(UNREADABLE)
 
 
 def test_shape_declines_unknown_letters():
     assert shape("EEE, dd MMM yyyy") is None
     assert shape("hh:mm a") is None
     assert all(shape(p) is not None for p in DATE_PATTERNS)
+
+
+@pytest.mark.parametrize("dob, age", [("5/2/1988", 30), ("05/02/1988", 30), ("005/02/1988", None), ("2/30/1988", None)])
+def test_age_takes_one_or_two_digits(spark, dob, age):
+    from outlierlab.functions.sql_functions import register_age_function
+    from outlierlab.operators.columns import derive_age
+
+    name = register_age_function(spark, "age_of_test", "M/d/yyyy", 2018)
+    assert spark.sql(f"SELECT {name}('{dob}')").first()[0] == age
+    assert derive_age(spark.createDataFrame([(dob,)], "dob string"), "dob", 2018).first()["age"] == age
