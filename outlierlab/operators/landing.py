@@ -27,8 +27,9 @@ KNOWN_SEPARATORS: dict[str, str] = {
 # Preferred delimiters when several characters qualify, in order.
 DELIMITER_PREFERENCE = (",", "\t", "|", ";")
 
-# A separator counts only where an even number of double quotes follows it.
-_OUTSIDE_QUOTES = '(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A field, behind its separator: stretches without quotes or separators, and quoted
+# stretches, the last of which may run to the end of the line. Nothing is ever read twice.
+_FIELD = r'\Q{sep}\E((?:[^"\Q{sep}\E]++|"[^"]*+"?+)*+)'
 
 
 def _col(c: Column | str) -> Column:
@@ -38,8 +39,8 @@ def _col(c: Column | str) -> Column:
 def split_outside_quotes(line: Column | str, sep: Column | str) -> Column:
     """Fields of a line split on ``sep`` where it stands outside double quotes."""
     sep_col = F.lit(sep) if isinstance(sep, str) else sep
-    pattern = F.concat(F.lit("\\Q"), sep_col, F.lit("\\E"), F.lit(_OUTSIDE_QUOTES))
-    return F.split(_col(line), pattern, -1)
+    pattern = F.replace(F.lit(_FIELD), F.lit("{sep}"), sep_col)
+    return F.regexp_extract_all(F.concat(sep_col, _col(line)), pattern, 1)
 
 
 def unquote(c: Column) -> Column:
@@ -85,7 +86,7 @@ def detect_delimiters(lines: DataFrame) -> DataFrame:
     per_char = per_line.groupBy("file_path", "ch").agg(
         F.min("k").alias("kmin"), F.max("k").alias("kmax"), F.count(F.lit(1)).alias("nlines")
     )
-    counts = ne.groupBy("file_path").agg(F.count(F.lit(1)).alias("lines"))
+    counts = lines.groupBy("file_path").agg(F.count_if(F.col("line") != "").alias("lines"))
     prio = F.coalesce(
         *[F.when(F.col("ch") == d, F.lit(i)) for i, d in enumerate(DELIMITER_PREFERENCE)], F.lit(len(DELIMITER_PREFERENCE))
     )
@@ -102,8 +103,8 @@ def detect_delimiters(lines: DataFrame) -> DataFrame:
     )
 
 
-_DOUBLE = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_BIGINT = r"^[+-]?[0-9]+$"
+_DOUBLE = r"^[+-]?([0-9]+\.[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
+_BIGINT = r"^[+-]?[0-9]+\z"
 
 CELL_TYPES = ("DOUBLE", "BIGINT", "DATE", "BOOLEAN", "STRING")
 

@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 from outlierlab.functions.text import space_words, whitespace_tokens
 
 
+#: Rows that one task trains word vectors on.
+W2V_TASK_ROWS = 5_000
+
+
 def explode_words(df: DataFrame, col: str, out: str = "word") -> DataFrame:
     """One row per lower-cased, non-empty, space-separated word (punctuation kept)."""
     return df.select(F.explode(space_words(col)).alias(out))
@@ -30,7 +34,7 @@ def raw_space_tokens(c: Column | str) -> Column:
     """Tokens split on the space character as stored, with the empty tokens at the end
     of a line dropped (leading and inner ones kept); an empty line is one empty token."""
     col = F.col(c) if isinstance(c, str) else c
-    stripped = F.regexp_replace(col, " +$", "")
+    stripped = F.rtrim(col)
     return F.when((col != "") & (stripped == ""), F.array().cast("array<string>")).otherwise(F.split(stripped, " "))
 
 
@@ -95,8 +99,12 @@ def vocabulary(df: DataFrame, doc: str, terms: str) -> DataFrame:
 
 
 def train_word2vec(df: DataFrame, col: str, size: int = 10, min_count: int = 0, seed: int = 42) -> Word2VecModel:
-    """Train skip-gram word vectors on an array-of-tokens column."""
-    return Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=col, outputCol="__w2v").fit(df)
+    """Train skip-gram word vectors on an array-of-tokens column. The number of tasks and
+    the longest sentence follow from the data, so no row is cut."""
+    rows, longest = df.agg(F.count("*"), F.max(F.size(col))).first()
+    trainer = Word2Vec(vectorSize=size, minCount=min_count, seed=seed, inputCol=col, outputCol="__w2v")
+    trainer.setNumPartitions(1 + rows // W2V_TASK_ROWS).setMaxSentenceLength(max(1, longest or 1))
+    return trainer.fit(df)
 
 
 def document_vectors(model: Word2VecModel, df: DataFrame, col: str, out: str = "vector") -> DataFrame:

@@ -33,7 +33,7 @@ def people_age_day_first(spark: SparkSession, data_dir: str, as_of_year: int | N
 
 def normalized_name(c) -> F.Column:
     """Trimmed, runs of blanks made one space, lower-cased."""
-    return F.lower(F.regexp_replace(F.trim(c), r"\s+", " "))
+    return F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
 
 
 def people_name_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
