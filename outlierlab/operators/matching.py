@@ -19,6 +19,8 @@ see :func:`spread_join`.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -213,34 +215,38 @@ def name_distance_pairs(values: DataFrame, col: str, k: int) -> DataFrame:
     return _name_pairs(_distinct_values(values, col), k)
 
 
-def fuzzy_buckets(df: DataFrame, col: str, tolerance: int) -> DataFrame:
+def fuzzy_buckets(df: DataFrame, col: str, tolerance: int, within: Sequence[str] = ()) -> DataFrame:
     """Map spelling variants of a column's values to one representative, independent of
     row order.
 
     Values (NULL excluded) are ranked by frequency descending, then value ascending. A
     value is a leader when no higher-ranked value lies within ``tolerance`` (name
     distance). Every other value maps to its nearest leader within the tolerance (ties
-    by rank), else to itself; there is no chaining through non-leaders.
+    by rank), else to itself; there is no chaining through non-leaders. With ``within``
+    (columns that are never NULL), each of their groups has its own ranks and leaders.
 
-    Columns: ``value, frequency, leader, representative``.
+    Columns: ``*within, value, frequency, leader, representative``.
     """
-    vals = df.filter(F.col(col).isNotNull()).groupBy(F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("frequency"))
+    within = list(within)
+    vals = df.filter(F.col(col).isNotNull()).groupBy(*within, F.col(col).alias("value")).agg(F.count(F.lit(1)).alias("frequency"))
     vals = checkpointed(vals)
     if tolerance <= 0:
-        return vals.select("value", "frequency", F.lit(True).alias("leader"), F.col("value").alias("representative"))
-    pairs = _name_pairs(vals.select(F.col("value").alias("v")), int(tolerance))
-    fa = vals.select(F.col("value").alias("a"), F.col("frequency").alias("fa"))
-    fb = vals.select(F.col("value").alias("b"), F.col("frequency").alias("fb"))
-    pairs = pairs.join(fa, "a").join(fb, "b")
+        return vals.select(*within, "value", "frequency", F.lit(True).alias("leader"), F.col("value").alias("representative"))
+    pairs = _name_pairs(vals.select(F.col("value").alias("v")).distinct(), int(tolerance))
+    fa = vals.select(*within, F.col("value").alias("a"), F.col("frequency").alias("fa"))
+    fb = vals.select(*within, F.col("value").alias("b"), F.col("frequency").alias("fb"))
+    pairs = pairs.join(fa, "a").join(fb, [*within, "b"])
     higher = (F.col("fb") > F.col("fa")) | ((F.col("fb") == F.col("fa")) & (F.col("b") < F.col("a")))
-    followers = pairs.filter(higher).select(F.col("a").alias("value")).distinct()
-    leaders = vals.join(followers, "value", "left_anti").select("value")
-    to_leader = pairs.join(leaders.select(F.col("value").alias("b")), "b")
-    best = to_leader.groupBy(F.col("a").alias("value")).agg(
+    followers = pairs.filter(higher).select(*within, F.col("a").alias("value")).distinct()
+    leaders = vals.join(followers, [*within, "value"], "left_anti").select(*within, "value")
+    to_leader = pairs.join(leaders.withColumnRenamed("value", "b"), [*within, "b"])
+    best = to_leader.groupBy(*within, F.col("a").alias("value")).agg(
         F.min(F.struct("distance", (-F.col("fb")).alias("nf"), F.col("b").alias("rep"))).alias("__best")
     )
-    out = vals.join(followers.withColumn("__follower", F.lit(True)), "value", "left").join(best, "value", "left")
+    keys = [*within, "value"]
+    out = vals.join(followers.withColumn("__follower", F.lit(True)), keys, "left").join(best, keys, "left")
     return checkpointed(out.select(
+        *within,
         "value",
         "frequency",
         F.col("__follower").isNull().alias("leader"),
@@ -248,8 +254,8 @@ def fuzzy_buckets(df: DataFrame, col: str, tolerance: int) -> DataFrame:
     ))
 
 
-def apply_buckets(df: DataFrame, col: str, buckets: DataFrame) -> DataFrame:
+def apply_buckets(df: DataFrame, col: str, buckets: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Replace ``col`` by its representative from :func:`fuzzy_buckets`; NULL stays NULL."""
-    m = buckets.select(F.col("value").alias("__v"), F.col("representative").alias("__rep"))
-    out = df.join(m, df[col] == m["__v"], "left")
-    return out.withColumn(col, F.coalesce(F.col("__rep"), F.col(col))).drop("__v", "__rep")
+    m = buckets.select(*within, F.col("value").alias(col), F.col("representative").alias("__rep"))
+    out = df.join(m, [*within, col], "left").withColumn(col, F.coalesce("__rep", col))
+    return out.select(*df.columns)

@@ -8,7 +8,8 @@ The scorer follows from the spec's column roles (see ``DatasetSpec.scorer``):
 * ``histogram``: rarity of the row's feature combination within its category, after
   merging spelling variants of STRING features that have a positive tolerance
 
-The whole job is one lazy plan; nothing is collected except the spec itself.
+Nothing is collected except the spec itself. Merging spelling variants writes small
+tables of distinct values while the plan is built; everything else is one lazy plan.
 """
 
 from __future__ import annotations
@@ -77,26 +78,33 @@ def score_transitions(prepared: DataFrame, spec: DatasetSpec, pairing: str = "co
     return transition_scores(pairs, spec.categories)
 
 
-def merge_spelling_variants(prepared: DataFrame, spec: DatasetSpec) -> DataFrame:
+def merge_spelling_variants(prepared: DataFrame, spec: DatasetSpec, within: Sequence[str] = ()) -> DataFrame:
     """Replace every STRING feature with a positive tolerance by its fuzzy-bucket
-    representative, computed over the rows given."""
+    representative, computed over the rows given, apart for each group of ``within``."""
     out = prepared
     for c in spec.features:
         if c.data_type == "STRING" and c.similarity_tolerance > 0:
-            buckets = fuzzy_buckets(prepared, c.name, int(c.similarity_tolerance))
-            out = apply_buckets(out, c.name, buckets)
+            buckets = fuzzy_buckets(prepared, c.name, int(c.similarity_tolerance), within)
+            out = apply_buckets(out, c.name, buckets, within)
     return out
 
 
-def score_histogram(prepared: DataFrame, spec: DatasetSpec) -> DataFrame:
+def score_histogram(prepared: DataFrame, spec: DatasetSpec, merge_within: Sequence[str] = ()) -> DataFrame:
     feats = [c.name for c in spec.features]
     keep = [c for c in [spec.identifier, *spec.categories, *feats] if c]
-    merged = merge_spelling_variants(prepared, spec)
+    merged = merge_spelling_variants(prepared, spec, merge_within)
     return histogram_score(merged, spec.categories, feats).select(*keep, "bucket_size", "outlier_score")
 
 
-def detect_outliers(df: DataFrame, spec: DatasetSpec, pairing: str = "consecutive", dedupe: bool = True) -> DataFrame:
-    """Score a raw table by its spec with the scorer its column roles call for."""
+def detect_outliers(
+    df: DataFrame,
+    spec: DatasetSpec,
+    pairing: str = "consecutive",
+    dedupe: bool = True,
+    merge_within: Sequence[str] = (),
+) -> DataFrame:
+    """Score a raw table by its spec with the scorer its column roles call for. Spelling
+    variants are merged apart for each group of ``merge_within``."""
     kind = spec.scorer()
     if kind == "robust_zscore":
         feature = spec.features[0].name
@@ -105,7 +113,7 @@ def detect_outliers(df: DataFrame, spec: DatasetSpec, pairing: str = "consecutiv
     prepared = prepare(df, spec, dedupe)
     if kind == "transitions":
         return score_transitions(prepared, spec, pairing)
-    return score_histogram(prepared, spec)
+    return score_histogram(prepared, spec, merge_within)
 
 
 def with_file_key(spec: DatasetSpec, file_col: str = "source_file") -> DatasetSpec:

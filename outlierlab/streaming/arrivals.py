@@ -16,7 +16,7 @@ and no scoring state is kept beyond the checkpoint.
 
 from __future__ import annotations
 
-from typing import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,17 +39,30 @@ def read_arrivals(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Stream the rows of files arriving under ``path``. When the schema has no
-    ``file_col`` (for instance plain delimited files), rows are tagged with the name of
-    the file they came from."""
+    ``file_col`` (for instance plain delimited files), rows are tagged with the full path
+    of the file they came from: files of one name in different folders stay apart."""
     reader = spark.readStream.format(fmt).schema(schema)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    df = reader.load(path)
-    if file_col not in schema.fieldNames():
-        df = df.withColumn(file_col, F.col("_metadata.file_name"))
-    return df
+    return _tagged(reader.load(path), file_col)
+
+
+def _tagged(rows: DataFrame, file_col: str) -> DataFrame:
+    return rows if file_col in rows.columns else rows.withColumn(file_col, F.col("_metadata.file_path"))
+
+
+def read_landed(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    fmt: str = "parquet",
+    options: Mapping[str, str] | None = None,
+    file_col: str = "source_file",
+) -> DataFrame:
+    """All files that are under ``path`` now, read and tagged as ``read_arrivals`` does."""
+    return _tagged(spark.read.format(fmt).schema(schema).options(**(options or {})).load(path), file_col)
 
 
 def delimited_options(spec: DatasetSpec) -> dict[str, str]:
@@ -72,17 +85,16 @@ def start_arrival_rows(
     return writer.start(output)
 
 
-def score_per_file(batch: DataFrame, spec: DatasetSpec, file_col: str = "source_file") -> DataFrame:
-    """Score the rows of a batch of whole files, every file on its own (copies within a
-    file count once: the file is a category, so it is among the columns copies are
-    removed on)."""
-    file_spec = with_file_key(spec, file_col)
-    scored = detect_outliers(batch, file_spec)
+def score_per_file(rows: DataFrame, spec: DatasetSpec, file_col: str = "source_file") -> DataFrame:
+    """Score the rows of whole files, every file on its own: statistics, buckets and merged
+    spellings use that file's rows only, and copies within a file count once."""
+    scored = detect_outliers(rows, with_file_key(spec, file_col), merge_within=[file_col])
     return scored.select(file_col, *[c for c in scored.columns if c != file_col])
 
 
 def start_per_file_scoring(
     stream: DataFrame,
+    landed: Callable[[], DataFrame],
     spec: DatasetSpec,
     output: str,
     checkpoint: str,
@@ -90,10 +102,15 @@ def start_per_file_scoring(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Score each arriving file on its own and write its rows into the file's partition
-    of ``output``; a file processed again after a restart replaces its partition."""
+    of ``output``; a file processed again after a restart replaces its partition.
+
+    A file's rows may arrive in several pieces and triggers. So a batch only tells which
+    files have changed; their rows are read again, whole, from ``landed``, which returns
+    the folder's present contents as a table (see ``read_landed``)."""
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        scored = score_per_file(batch, spec, file_col)
+        changed = batch.select(file_col).distinct()
+        scored = score_per_file(landed().join(changed, file_col, "left_semi"), spec, file_col)
         (
             scored.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
