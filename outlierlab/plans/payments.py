@@ -73,6 +73,17 @@ def payment_bucket_outlier_detection(spark: SparkSession, data_dir: str) -> Data
     return scored.select("payment_id", CATEGORY, *FEATURES, "outlier_score")
 
 
+def payment_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every payment as stored, with its amount score and its bucket-rarity score; a score
+    is NULL for payments that its job leaves out."""
+    amount = payment_amount_outlier_detection(spark, data_dir)
+    bucket = payment_bucket_outlier_detection(spark, data_dir)
+    rows = read_table(spark, data_dir, "payments")
+    for scored, name in ((amount, "amount_score"), (bucket, "bucket_score")):
+        rows = rows.join(scored.select("payment_id", F.col("outlier_score").alias(name)), "payment_id", "left")
+    return rows
+
+
 def top_rarest_payments(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` payments in the rarest buckets of their merchant category."""
     ranked = rank_scores(payment_bucket_outlier_detection(spark, data_dir), "outlier_score", ["payment_id"], n)

@@ -8,6 +8,8 @@ removes copies with one distinct aggregate over those columns.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,9 @@ from outlierlab.functions.dates import format_datetime, parse_datetime
 from outlierlab.functions.numbers import is_plain_decimal, parse_decimal
 from outlierlab.functions.sql_functions import register_zscore_functions
 from outlierlab.functions.text import canonical_text, word_bag
+from outlierlab.operators.joins import join_on_keys
 from outlierlab.operators.ranking import rank_scores
-from outlierlab.operators.scoring import approx_robust_zscore, zscore
+from outlierlab.operators.scoring import approx_robust_zscore, robust_ratio, zscore
 from outlierlab.operators.stats import group_median_mad, group_moments, group_values
 from outlierlab.operators.user import query_view
 from outlierlab.plans import duck_sql as _d
@@ -49,6 +52,38 @@ def top_transaction_outliers(spark: SparkSession, data_dir: str, n: int = 100) -
     return ranked.select("rank", "transaction_id", "customer_id", "amount", "outlier_score")
 
 
+def customer_purpose_zscore_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust z-score of each amount among the customer's transactions of the same purpose
+    (both canonical), beside the group's count, median and MAD."""
+    spec = load_spec(spark, data_dir, TXN_SPEC)
+    columns = tuple(replace(c, categorical=c.categorical or c.name == "purpose") for c in spec.columns)
+    by = ["customer_id", "purpose"]
+    rows = prepare(
+        read_table(spark, data_dir, spec.table_name),
+        replace(spec, columns=columns),
+        columns=["transaction_id", *by, "amount"],
+    )
+    scored = join_on_keys(rows, group_median_mad(rows, by, "amount"), by)
+    score = robust_ratio(F.abs(F.col("amount") - F.col("median")), F.col("mad"))
+    return scored.select(
+        "transaction_id", *by, "amount", F.col("n").cast("long"), "median", "mad", score.alias("outlier_score")
+    )
+
+
+#: A daily file normally holds the day before its own.
+LATE_DAYS = 2
+
+
+def late_transaction_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose time lies days before the day of the file they arrived in."""
+    rows = transactions(spark, data_dir, "source_file", "time").withColumn("ts", parse_datetime("time"))
+    day = F.regexp_extract("source_file", r"^txn_([0-9]{8})_", 1)
+    rows = rows.withColumn("file_day", F.to_date(F.try_to_timestamp(day, F.lit("yyyyMMdd"))))
+    rows = rows.withColumn("lag_days", F.datediff("file_day", F.to_date("ts")))
+    late = rows.filter(F.col("lag_days") >= LATE_DAYS)
+    return late.select("transaction_id", "source_file", "time", "ts", "file_day", "lag_days")
+
+
 def approx_transaction_robust_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust z-score per customer with sketch medians, for groups too large for exact ones."""
     spec = load_spec(spark, data_dir, TXN_SPEC)
