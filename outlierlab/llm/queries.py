@@ -35,8 +35,10 @@ URL_RULES = [
 
 
 def vector_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Groups of embeddings of one label with a cosine of 0.93 or more."""
-    return vector_forest.near_duplicate_vectors(read_table(spark, folder, "embeddings"), cosine=0.93)
+    """Groups of embeddings of one label with a cosine of 0.93 or more. The one with the
+    smallest id is kept."""
+    found = vector_forest.near_duplicate_vectors(read_table(spark, folder, "embeddings"), cosine=0.93)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -131,3 +131,18 @@ def near_duplicates(
     first = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     named = rooted.join(first, "root").select("simhash", "component_id")
     return prints.join(named, "simhash").select(F.col("id").alias(id_col), "simhash", "component_id")
+
+
+def keep_one_of_each_group(
+    documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3
+) -> DataFrame:
+    """``documents`` with one row of each group of near-duplicates: the one with the
+    smallest id, null last. Of rows that share an id, the text decides, so repeated rows
+    and different texts under one id are told apart too."""
+    # A row is known by two hashes of its id and text, which are never null.
+    keys = {f"row_hash{seed}": F.xxhash64(F.lit(seed), id_col, text_col) for seed in (1, 2)}
+    row = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), *[h.alias(k) for k, h in keys.items()])
+    groups = near_duplicates(documents.select(row.alias("row"), F.col(text_col).alias("text")), "row", "text", shingle_words)
+    first = groups.filter(F.col("row") == F.col("component_id")).select(*[F.col("row")[k].alias(k) for k in keys])
+    kept = documents.withColumns(keys).join(first.distinct(), list(keys), "left_semi")
+    return kept.dropDuplicates(list(keys)).select(*documents.columns)

@@ -32,6 +32,13 @@ def test_near_duplicate_texts(spark):
     assert simhash.near_duplicates(docs(spark, [])).count() == 0
 
 
+def test_one_row_of_each_group_stays(spark):
+    kept = simhash.keep_one_of_each_group(docs(spark, [*ODD, (None, "only without an id", "en", "a"), (6, "another text", "en", "a")]))
+    found = sorted((r["doc_id"] or 0, r["text"]) for r in kept.collect())
+    assert found == [(0, "only without an id"), (1, LONG), (3, None), (6, "another text"), (6, "one"), (7, "tail " + LONG[500:900])]
+    assert kept.columns == docs(spark, []).columns
+
+
 @pytest.mark.parametrize("paired", [64, 1])
 def test_near_links_connect_what_brute_force_connects(spark, monkeypatch, paired):
     monkeypatch.setattr(simhash, "PAIRED_MEMBERS", paired)
