@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from outlierlab.functions.dates import parse_datetime
-from outlierlab.functions.numbers import parse_decimal
 
 # Field separators of the known landing layouts, by file name suffix.
 KNOWN_SEPARATORS: dict[str, str] = {
@@ -227,21 +226,19 @@ def parse_headerless(lines: DataFrame, names: list[str], sep: str = ",") -> Data
     return ne.select("file_path", "line_no", *[F.get(fields, i).alias(n) for i, n in enumerate(names)])
 
 
-def parse_with_header(lines: DataFrame, sep: str, names: list[str]) -> DataFrame:
+def parse_with_header(lines: DataFrame, sep: str, names: list[str], complete: bool = False) -> DataFrame:
     """Lines of files with a header split on ``sep`` and matched to the header's names
     by position; lines whose field count differs from the header's give no row. Returns
-    ``file_path, line_no`` and the requested ``names`` as text."""
+    ``file_path, line_no`` and the requested ``names`` as text. With ``complete``, files
+    whose header doesn't hold every name exactly once give no rows."""
     hdr = headers(lines)
     rows = non_empty(lines).join(hdr, "file_path").filter(F.col("line_no") > F.col("header_no"))
     pattern = "\\Q" + sep + "\\E"
     rows = rows.select(
         "file_path", "line_no", F.split("header", pattern, -1).alias("__h"), F.split("line", pattern, -1).alias("__f")
     ).filter(F.size("__f") == F.size("__h"))
+    if complete:
+        for n in names:
+            rows = rows.filter(F.size(F.array_remove("__h", n)) == F.size("__h") - 1)
     picked = [F.get(F.col("__f"), F.array_position(F.col("__h"), n) - 1).alias(n) for n in names]
     return rows.select("file_path", "line_no", *picked)
-
-
-def typed_transactions(parsed: DataFrame) -> DataFrame:
-    """Parsed transaction text typed per the transaction spec: amount as a number,
-    time as a timestamp, the rest as text."""
-    return parsed.withColumns({"amount": parse_decimal("amount"), "time": parse_datetime("time")})

@@ -54,6 +54,28 @@ def conform_types(df: DataFrame, spec: DatasetSpec) -> DataFrame:
     return df.withColumns({c.name: typed_column(df, c.name, c.data_type) for c in spec.columns})
 
 
+def _blank(text: Column) -> Column:
+    return text.isNull() | (F.trim(text) == "")
+
+
+def spec_faults(df: DataFrame, spec: DatasetSpec) -> Column:
+    """Why a row of text columns doesn't fit the spec, as an array in the order of the
+    spec's columns: ``<column>_missing`` where a column with a role or a type other than
+    STRING is blank, ``<column>_invalid`` where other text can't be read as its type.
+    Identifiers are not checked."""
+    faults = []
+    for c in sorted(spec.columns, key=lambda c: c.position):
+        typed = c.data_type not in ("STRING", "NULL")
+        if c.identifier or not (typed or c.categorical or c.state or c.feature):
+            continue
+        blank = _blank(F.col(c.name))
+        faults.append(F.when(blank, F.lit(f"{c.name}_missing")))
+        if typed:
+            unread = ~blank & typed_column(df, c.name, c.data_type).isNull()
+            faults.append(F.when(unread, F.lit(f"{c.name}_invalid")))
+    return F.filter(F.array(*faults), lambda fault: fault.isNotNull())
+
+
 def rules_condition(rules: Iterable[str] | None) -> Column:
     """One condition that is TRUE only when every SQL rule is TRUE (NULL counts as false)."""
     rules = list(rules or [])

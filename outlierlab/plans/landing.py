@@ -3,9 +3,12 @@ cells of known layouts, line quarantine and parsed transactions."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from outlierlab.operators.joins import attach_scores
 from outlierlab.operators.landing import (
     detect_delimiters,
     draft_schemas,
@@ -14,10 +17,12 @@ from outlierlab.operators.landing import (
     profile_types,
     quarantine_lines,
     split_cells,
-    typed_transactions,
 )
+from outlierlab.operators.prepare import conform_types
 from outlierlab.plans import duck_sql as _d
+from outlierlab.plans.detect import detect_outliers, load_spec, unified_scores
 from outlierlab.sources.tables import read_table
+from outlierlab.spec import ColumnSpec, DatasetSpec
 
 
 def raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,13 +72,40 @@ def write_line_quarantine(spark: SparkSession, data_dir: str, output: str, mode:
     landing_line_quarantine(spark, data_dir).write.mode(mode).parquet(output)
 
 
-TXN_FIELDS = ["transaction_id", "customer_id", "amount", "time", "purpose"]
+TXN_SPEC = "txn_amount"
+
+
+def _transaction_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raw_files(spark, data_dir).filter(F.col("file_path").endswith("txn.psv"))
 
 
 def landing_transactions_parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed pipe-delimited transaction files parsed into typed rows."""
-    lines = raw_files(spark, data_dir).filter(F.col("file_path").endswith("txn.psv"))
-    return typed_transactions(parse_with_header(lines, "|", TXN_FIELDS))
+    """Landed transaction files parsed into rows typed by their spec."""
+    spec = load_spec(spark, data_dir, TXN_SPEC)
+    parsed = parse_with_header(_transaction_lines(spark, data_dir), spec.delimiter, [c.name for c in spec.columns])
+    return conform_types(parsed, spec)
+
+
+def score_landed_lines(lines: DataFrame, spec: DatasetSpec) -> DataFrame:
+    """Every line that the spec's rules keep, its fields as they stand in the file, with
+    its ``outlier_score``. All files are scored together and every line counts, repeats
+    included. An empty field is NULL. Files whose header doesn't hold each of the spec's
+    columns once give no rows."""
+    names = [c.name for c in spec.columns]
+    rows = parse_with_header(lines, spec.delimiter, names, complete=True)
+    rows = rows.withColumns({n: F.when(F.col(n) != "", F.col(n)) for n in names})
+    rows = rows.withColumn("line_key", F.concat_ws(":", F.col("line_no").cast("string"), "file_path"))
+    # The line, not the record's own identifier, tells rows apart.
+    key = ColumnSpec(name="line_key", data_type="STRING", identifier=True)
+    by_line = replace(spec, columns=(key, *[replace(c, identifier=False) for c in spec.columns]))
+    scores = unified_scores(detect_outliers(rows, by_line, dedupe=False), by_line)
+    scores = scores.select(F.col("record_id").alias("line_key"), "outlier_score")
+    return attach_scores(rows, scores, "line_key").select("file_path", "line_no", *names, "outlier_score")
+
+
+def landed_transaction_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed transaction lines in full, each with its robust score (spec txn_amount)."""
+    return score_landed_lines(_transaction_lines(spark, data_dir), load_spec(spark, data_dir, TXN_SPEC))
 
 
 # Reference statements (DuckDB, tables registered as views under their names) -----------
@@ -116,3 +148,27 @@ SELECT file_path, line_no, transaction_id, customer_id, {_d.amount('amount_text'
        {_d.parse_datetime('time_text')} AS time, purpose
 FROM k
 """
+
+LANDED_TRANSACTION_OUTLIERS_SQL = f"""
+WITH t AS (SELECT * FROM raw_files WHERE suffix(file_path, 'txn.psv')),
+h AS (SELECT file_path, string_split(arg_min(line, line_no), '|') AS hf, min(line_no) AS hno
+      FROM t WHERE line <> '' GROUP BY ALL),
+r AS (SELECT t.file_path, t.line_no, hf, string_split(t.line, '|') AS f
+      FROM t JOIN h USING (file_path) WHERE t.line_no > h.hno AND t.line <> ''
+      AND len(list_filter(['transaction_id', 'customer_id', 'amount', 'time', 'purpose'],
+                          lambda n: len(list_filter(hf, lambda x: x = n)) = 1)) = 5),
+k AS (SELECT file_path, line_no,
+             nullif(f[list_position(hf, 'transaction_id')], '') AS transaction_id,
+             nullif(f[list_position(hf, 'customer_id')], '') AS customer_id,
+             nullif(f[list_position(hf, 'amount')], '') AS amount,
+             nullif(f[list_position(hf, 'time')], '') AS time,
+             nullif(f[list_position(hf, 'purpose')], '') AS purpose
+      FROM r WHERE len(f) = len(hf)),
+v AS (SELECT *, {_d.canonical('customer_id')} AS customer, {_d.amount('amount')} AS value FROM k),
+kept AS (SELECT * FROM v WHERE value > 0),
+med AS (SELECT customer, median(value) AS m FROM kept GROUP BY customer),
+dev AS (SELECT kept.*, abs(value - m) AS d FROM kept JOIN med ON kept.customer IS NOT DISTINCT FROM med.customer),
+mad AS (SELECT customer, median(d) AS mad FROM dev GROUP BY customer)
+SELECT file_path, line_no, transaction_id, customer_id, amount, time, purpose, {_d.robust('dev.d', 'mad.mad')} AS outlier_score
+FROM dev JOIN mad ON dev.customer IS NOT DISTINCT FROM mad.customer
+"""

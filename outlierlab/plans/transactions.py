@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlierlab.functions.dates import format_datetime, parse_datetime
-from outlierlab.functions.numbers import is_plain_decimal, parse_decimal
+from outlierlab.functions.numbers import parse_decimal
 from outlierlab.functions.sql_functions import register_zscore_functions
 from outlierlab.functions.text import canonical_text, word_bag
 from outlierlab.operators.joins import join_on_keys
+from outlierlab.operators.prepare import spec_faults
 from outlierlab.operators.ranking import rank_scores
 from outlierlab.operators.scoring import approx_robust_zscore, robust_ratio, zscore
 from outlierlab.operators.stats import group_median_mad, group_moments, group_values
@@ -167,33 +168,11 @@ def normalized_transaction_times(spark: SparkSession, data_dir: str) -> DataFram
     return rows.withColumn("time_text", format_datetime("ts"))
 
 
-def _blank(c) -> F.Column:
-    return c.isNull() | (F.trim(c) == "")
-
-
-QUARANTINE_REASONS = ("customer_id_missing", "amount_missing", "amount_invalid", "time_missing", "time_invalid")
-
-
-def quarantine_reasons() -> F.Column:
-    """The reasons a raw transaction fails its spec, in a fixed order."""
-    cust, amount, time = F.col("customer_id"), F.col("amount"), F.col("time")
-    checks = [
-        _blank(cust),
-        _blank(amount),
-        ~_blank(amount) & ~is_plain_decimal(amount),
-        _blank(time),
-        ~_blank(time) & parse_datetime(time).isNull(),
-    ]
-    tagged = F.array(*[F.when(c, F.lit(name)) for c, name in zip(checks, QUARANTINE_REASONS)])
-    return F.filter(tagged, lambda r: r.isNotNull())
-
-
 def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every transaction that fails validation, with its reasons."""
-    rows = transactions(spark, data_dir, "customer_id", "amount", "time", "source_file").select(
-        "transaction_id", "source_file", quarantine_reasons().alias("reasons")
-    )
-    return rows.filter(F.size("reasons") > 0)
+    """Every transaction that doesn't fit its spec, with the reasons."""
+    spec = load_spec(spark, data_dir, TXN_SPEC)
+    rows = transactions(spark, data_dir, "source_file", *[c.name for c in spec.columns])
+    return rows.select("transaction_id", "source_file", spec_faults(rows, spec).alias("reasons")).filter(F.size("reasons") > 0)
 
 
 def write_quarantine(spark: SparkSession, data_dir: str, output: str, mode: str = "overwrite") -> None:

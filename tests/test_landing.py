@@ -3,6 +3,7 @@
 import pytest
 
 from outlierlab.plans import landing as L
+from outlierlab.spec import DatasetSpec
 from tests import landing_reference as ref
 from tests.compare import compare_rows, duck_rows, spark_rows
 
@@ -10,6 +11,7 @@ SQL_CASES = [
     (L.detect_file_delimiters, L.DETECT_FILE_DELIMITERS_SQL),
     (L.headerless_typed_cells, L.HEADERLESS_TYPED_CELLS_SQL),
     (L.landing_transactions_parsed, L.LANDING_TRANSACTIONS_PARSED_SQL),
+    (L.landed_transaction_outlier_report, L.LANDED_TRANSACTION_OUTLIERS_SQL),
 ]
 
 PY_CASES = [
@@ -62,3 +64,29 @@ def test_quote_aware_split_and_types(spark):
     assert got == {"a.csv": (";", 2, 3), "b.txt": (None, None, 2)}
     types = {r.position: r.data_type for r in profile_types(lines).collect()}
     assert types == {0: "BIGINT", 1: "STRING", 2: "BOOLEAN"}
+
+
+def test_landed_lines_are_scored_by_their_spec(spark):
+    # Made-up landing lines for the test.
+    rows = [("a.psv", 1, "id;who;amount"), ("b.psv", 1, "id;amount"), ("b.psv", 2, "9;1"), ("c.psv", 1, "id;who;amount;id"), ("c.psv", 2, "1;x;2;3")]
+    rows += [("a.psv", 2 + i, line) for i, line in enumerate(["1;x;10", "1;X ;10", "2;x;12", "3;x;40", "4;;5", "5;x;none"])]
+    lines = spark.createDataFrame(rows, "file_path string, line_no int, line string")
+    spec = {
+        "spec_name": "landed", "delimiter": ";", "static_rules": ["amount > 0"],
+        "record_schema": [
+            {"position": 0, "name": "id", "data_type": "STRING", "identifier": True},
+            {"position": 1, "name": "who", "data_type": "STRING", "categorical": True, "standardize": False},
+            {"position": 2, "name": "amount", "data_type": "DOUBLE", "feature": True},
+        ],
+    }
+    found = L.score_landed_lines(lines, DatasetSpec.from_dict(spec)).collect()
+    assert sorted((r.line_no, r.id, r.who, r.amount) for r in found if r.who) == [
+        (2, "1", "x", "10"), (3, "1", "X ", "10"), (4, "2", "x", "12"), (5, "3", "x", "40")
+    ]
+    assert {r.who for r in found} == {"x", "X ", None}
+    assert {r.line_no: r.outlier_score for r in found}[5] == pytest.approx(28 / (1.4296 * 2))
+    # With amounts as text, each value is a bucket of its own.
+    spec["record_schema"][2]["data_type"] = "STRING"
+    spec["static_rules"] = ["amount IS NOT NULL"]
+    changed = {r.line_no: r.outlier_score for r in L.score_landed_lines(lines, DatasetSpec.from_dict(spec)).collect()}
+    assert changed[5] == 1.0
