@@ -179,6 +179,54 @@ def draft_schemas(lines: DataFrame) -> DataFrame:
     return cols.groupBy("file_path", "delimiter").agg(schema.alias("record_schema"))
 
 
+def _plain_name(name: Column) -> Column:
+    """A column name in lower case, each space and bracket made '_'."""
+    return F.lower(F.regexp_replace(name, "[ ()]", "_"))
+
+
+def match_specs(drafts: DataFrame, specs: DataFrame) -> DataFrame:
+    """Which specs fit which landed files, and what is wrong where one doesn't.
+
+    ``drafts`` comes from :func:`draft_schemas`, ``specs`` is a table of specs. Names are
+    compared in lower case with spaces and brackets as '_'; of equal names in a file the
+    first counts. A type fits if it is the spec's, if the spec wants text, or if whole
+    numbers stand where the spec wants DOUBLE.
+
+    One row per file and spec that share a column name: ``file_path, spec_name,
+    delimiter_fits, missing, mistyped, usable``; both lists hold the spec's names."""
+    has = lambda c: F.struct(_plain_name(c["name"]).alias("key"), c["data_type"].alias("data_type"))
+    files = drafts.select("file_path", "delimiter", F.transform("record_schema", has).alias("has"))
+    want = lambda c: F.struct(
+        c["position"].alias("position"),
+        c["name"].alias("name"),
+        F.upper(F.trim(c["data_type"])).alias("data_type"),
+        _plain_name(c["name"]).alias("key"),
+    )
+    wanted = F.array_sort(F.transform("record_schema", want)).alias("wants")
+    specs = specs.select("spec_name", F.col("delimiter").alias("spec_delimiter"), wanted)
+    shared = files.select("file_path", F.explode("has.key").alias("key")).join(
+        specs.select("spec_name", F.explode("wants.key").alias("key")), "key"
+    )
+    both = shared.select("file_path", "spec_name").distinct().join(files, "file_path").join(specs, "spec_name")
+
+    found = lambda c: F.get(F.filter("has", lambda f: f["key"] == c["key"]), F.lit(0))["data_type"]
+
+    def misfit(c: Column) -> Column:
+        whole_number = (found(c) == "BIGINT") & (c["data_type"] == "DOUBLE")
+        return found(c).isNotNull() & (found(c) != c["data_type"]) & (c["data_type"] != "STRING") & ~whole_number
+
+    names = lambda wrong: F.transform(F.filter("wants", wrong), lambda c: c["name"])
+    checked = both.select(
+        "file_path",
+        "spec_name",
+        F.coalesce(F.col("delimiter") == F.col("spec_delimiter"), F.lit(False)).alias("delimiter_fits"),
+        names(lambda c: found(c).isNull()).alias("missing"),
+        names(misfit).alias("mistyped"),
+    )
+    usable = F.col("delimiter_fits") & (F.size("missing") == 0) & (F.size("mistyped") == 0)
+    return checked.withColumn("usable", usable)
+
+
 def split_cells(lines: DataFrame, separators: Mapping[str, str] = KNOWN_SEPARATORS) -> DataFrame:
     """Files with a header and a known separator as one long table of named cells:
     ``file_path, line_no, position, column_name, value`` (all text, empty fields NULL),

@@ -3,12 +3,14 @@
 Candidate pairs come from equi-joins on blocking keys that cannot miss a pair within
 edit distance k, and every candidate is then verified with Spark's ``levenshtein``:
 
-* Values of length >= k + 1 are cut into k + 1 segments (positions fixed by the length).
+* Long values are cut into k + 1 segments (positions fixed by the length).
   k edits leave at least one segment intact, shifted by at most k positions, so a
   probe string emits, for every length within k of its own, every substring that could
   be such a segment: at most (2k + 1)^2 (k + 1) keys per value, whatever its length.
-* Values of length <= k can only match values of length <= 2k; for these short values
-  all strings reachable by deleting up to k characters are the keys.
+* Short values, of at most k characters, have no k + 1 segments. All strings reachable by
+  deleting up to k characters are their keys. Where one edit is allowed, values of up to
+  ``VARIANT_CHARS`` characters count as short: names that merely share a first or last
+  name then have no key in common.
 
 Work grows with the number of distinct values and true matches, never with the
 square of a group. A blocking key shared by very many values (same-length names with a
@@ -21,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,21 +31,27 @@ from outlierlab.functions.text import initials, is_multi_part
 from outlierlab.operators.lineage import checkpointed
 
 
-def _segments(df: DataFrame, norm: str, k: int) -> DataFrame:
-    """Index side: the k + 1 segments of every value of length >= k + 1."""
+#: Values up to this length are matched by deletion variants when one edit is allowed.
+#: Longer ones would have too many.
+VARIANT_CHARS = 64
+
+
+def _segments(df: DataFrame, norm: str, k: int, short: int) -> DataFrame:
+    """Index side: the k + 1 segments of every value longer than ``short`` >= k."""
     L = F.length(norm)
-    out = df.filter(L >= k + 1).withColumn("__i", F.explode(F.sequence(F.lit(0), F.lit(k))))
+    out = df.filter(L > short).withColumn("__i", F.explode(F.sequence(F.lit(0), F.lit(k))))
     start = F.floor(F.col("__i") * L / (k + 1))
     end = F.floor((F.col("__i") + 1) * L / (k + 1))
     return out.select("*", L.alias("__len"), F.substring(F.col(norm), start + 1, end - start).alias("__seg"))
 
 
-def _probes(df: DataFrame, norm: str, k: int) -> DataFrame:
+def _probes(df: DataFrame, norm: str, k: int, short: int) -> DataFrame:
     """Probe side: every substring of a value that could be segment i of a value of
-    length L' (|L' - len| <= k), starting within k positions of where that segment starts."""
+    length L' (|L' - len| <= k, L' > short), starting within k positions of where that
+    segment starts."""
     L = F.length(norm)
-    out = df.filter(L >= 1)
-    out = out.withColumn("__len", F.explode(F.sequence(F.greatest(F.lit(k + 1), L - k), L + k)))
+    out = df.filter(L + k > short)
+    out = out.withColumn("__len", F.explode(F.sequence(F.greatest(F.lit(short + 1), L - k), L + k)))
     out = out.withColumn("__i", F.explode(F.sequence(F.lit(0), F.lit(k))))
     out = out.withColumn("__d", F.explode(F.sequence(F.lit(-k), F.lit(k))))
     start = F.floor(F.col("__i") * F.col("__len") / (k + 1))
@@ -55,19 +63,15 @@ def _probes(df: DataFrame, norm: str, k: int) -> DataFrame:
 
 def _deletion_variants(df: DataFrame, norm: str, k: int) -> DataFrame:
     """All strings reachable by deleting up to k characters (for short values only)."""
-    level = df.withColumn("__var", F.col(norm))
-    levels = [level]
+
+    def shorter(text: Column) -> Column:
+        cut = lambda at: F.concat(F.substring(text, F.lit(1), at - 1), F.substring(text, at + 1, F.length(text)))
+        return F.when(F.length(text) > 0, F.transform(F.sequence(F.lit(1), F.length(text)), cut)).otherwise(F.array(text))
+
+    variants = F.array(norm)
     for _ in range(k):
-        nxt = level.filter(F.length("__var") >= 1).withColumn("__p", F.explode(F.sequence(F.lit(1), F.length("__var"))))
-        nxt = nxt.withColumn(
-            "__var", F.concat(F.expr("substring(__var, 1, __p - 1)"), F.expr("substring(__var, __p + 1)"))
-        ).drop("__p")
-        levels.append(nxt)
-        level = nxt
-    out = levels[0]
-    for lv in levels[1:]:
-        out = out.unionByName(lv)
-    return out.dropDuplicates()
+        variants = F.array_distinct(F.concat(variants, F.flatten(F.transform(variants, shorter))))
+    return df.withColumn("__var", F.explode(variants))
 
 
 # Side of the grid cell a blocking key is cut into: one task verifies at most
@@ -129,13 +133,14 @@ def similarity_join(left: DataFrame, lkey: str, right: DataFrame, rkey: str, k:
         cand = cand.select(*out_cols, "__ln", "__rn")
     else:
         # One join for both kinds of blocking key: (0, length, segment number, segment)
-        # for values longer than k, (1, 0, 0, deletion variant) for short ones.
+        # for long values, (1, 0, 0, deletion variant) for short ones.
+        short_chars = max(k, VARIANT_CHARS) if k == 1 else k
         lc = [f"l_{c}" for c in lcols]
         rc = [f"r_{c}" for c in rcols]
-        seg = _segments(L, "__ln", k).select(*lc, "__ln", F.lit(0).alias("__kind"), "__len", "__i", "__seg")
-        prb = _probes(R, "__rn", k).select(*rc, "__rn", F.lit(0).alias("__kind"), "__len", "__i", "__seg")
-        short_l = _deletion_variants(L.filter(F.length("__ln") <= k), "__ln", k)
-        short_r = _deletion_variants(R.filter(F.length("__rn") <= 2 * k), "__rn", k)
+        seg = _segments(L, "__ln", k, short_chars).select(*lc, "__ln", F.lit(0).alias("__kind"), "__len", "__i", "__seg")
+        prb = _probes(R, "__rn", k, short_chars).select(*rc, "__rn", F.lit(0).alias("__kind"), "__len", "__i", "__seg")
+        short_l = _deletion_variants(L.filter(F.length("__ln") <= short_chars), "__ln", k)
+        short_r = _deletion_variants(R.filter(F.length("__rn") <= short_chars + k), "__rn", k)
         short = [F.lit(1).alias("__kind"), F.lit(0).alias("__len"), F.lit(0).alias("__i"), F.col("__var").alias("__seg")]
         lkeys = seg.unionByName(short_l.select(*lc, "__ln", *short))
         rkeys = prb.unionByName(short_r.select(*rc, "__rn", *short))

@@ -37,3 +37,8 @@ def apply_udf(
     """
     udf = F.pandas_udf(fn, returnType=return_type)
     return df.withColumn(name, udf(*[F.col(c) for c in cols]))
+
+
+def register_udf(spark: SparkSession, name: str, fn: Callable[..., pd.Series], return_type: T.DataType | str) -> None:
+    """Make ``fn``, as in :func:`apply_udf`, callable from this session's SQL as ``name``."""
+    spark.udf.register(name, F.pandas_udf(fn, returnType=return_type))

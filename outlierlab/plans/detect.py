@@ -25,7 +25,7 @@ from outlierlab.operators.matching import apply_buckets, fuzzy_buckets
 from outlierlab.operators.prepare import apply_rules, conform_types, rule_counts, standardize
 from outlierlab.operators.scoring import histogram_score, robust_zscore
 from outlierlab.operators.transitions import state_transitions, transition_scores
-from outlierlab.sources.tables import read_table
+from outlierlab.sources.tables import read_table, read_with_spec
 from outlierlab.spec import ColumnSpec, DatasetSpec, spec_from_table, specs_from_table
 
 log = logging.getLogger(__name__)
@@ -158,13 +158,20 @@ def load_spec(spark: SparkSession, input_dir: str, spec_name: str) -> DatasetSpe
 
 
 def run_spec_job(
-    spark: SparkSession, spec_name: str, input_dir: str, output: str, pairing: str = "consecutive", mode: str = "overwrite"
+    spark: SparkSession,
+    spec_name: str,
+    input_dir: str,
+    output: str,
+    pairing: str = "consecutive",
+    mode: str = "overwrite",
+    files: str | None = None,
 ) -> JobReport:
     """Entry point: read spec ``spec_name`` from the spec table in ``input_dir``, score its
-    table and write the scored rows as Parquet to ``output``. Logs and returns the row
+    table and write the scored rows as Parquet to ``output``. With ``files``, delimited
+    files with a header are scored in place of the spec's table. Logs and returns the row
     counts before and after the static rules."""
     spec = load_spec(spark, input_dir, spec_name)
-    raw = read_table(spark, input_dir, spec.table_name)
+    raw = read_with_spec(spark, files, spec) if files else read_table(spark, input_dir, spec.table_name)
     counts = rule_counts(conform_types(raw, spec), spec.rules).first()
     log.info("spec %s: %d rows, %d pass the rules", spec_name, counts["rows_before"], counts["rows_after"])
     detect_outliers(raw, spec, pairing).write.mode(mode).parquet(output)

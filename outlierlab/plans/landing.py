@@ -3,7 +3,9 @@ cells of known layouts, line quarantine and parsed transactions."""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,15 +14,29 @@ from outlierlab.operators.joins import attach_scores
 from outlierlab.operators.landing import (
     detect_delimiters,
     draft_schemas,
+    headers,
+    match_specs,
+    non_empty,
     parse_headerless,
     parse_with_header,
     profile_types,
     quarantine_lines,
     split_cells,
+    split_outside_quotes,
+    unquote,
 )
-from outlierlab.operators.prepare import conform_types
+from outlierlab.operators.lineage import checkpointed
+from outlierlab.operators.prepare import conform_types, standardize
 from outlierlab.plans import duck_sql as _d
-from outlierlab.plans.detect import detect_outliers, load_spec, unified_scores
+from outlierlab.plans.detect import (
+    SPEC_TABLE,
+    detect_outliers,
+    load_spec,
+    score_histogram,
+    score_robust,
+    score_transitions,
+    unified_scores,
+)
 from outlierlab.sources.tables import read_table
 from outlierlab.spec import ColumnSpec, DatasetSpec
 
@@ -108,6 +124,114 @@ def landed_transaction_outlier_report(spark: SparkSession, data_dir: str) -> Dat
     return score_landed_lines(_transaction_lines(spark, data_dir), load_spec(spark, data_dir, TXN_SPEC))
 
 
+def landed_file_spec_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which specs of the catalog each landed file can be scored with, and which columns
+    are missing or mistyped for the others."""
+    drafts = checkpointed(draft_schemas(raw_files(spark, data_dir)))
+    return match_specs(drafts, read_table(spark, data_dir, SPEC_TABLE))
+
+
+@dataclass(frozen=True)
+class RoleMarks:
+    """What a user says about the columns of all files whose name ends in ``suffix``.
+    With a ``state``, the files are time series and ``features`` holds their time."""
+
+    suffix: str
+    identifier: str
+    category: str
+    features: tuple[str, ...]
+    state: str | None = None
+
+    def columns(self) -> dict[str, str]:
+        """Role to column name."""
+        roles = {"identifier": self.identifier, "category": self.category}
+        roles |= {f"feature{i}": name for i, name in enumerate(self.features)}
+        return roles | ({"state": self.state} if self.state else {})
+
+    def spec(self, types: dict[str, str]) -> DatasetSpec:
+        """The spec of files whose marked columns have these types."""
+
+        def column(role: str) -> ColumnSpec:
+            # A textual state is standardized like a feature.
+            feature = role.startswith("feature") or role == "state" and types[role] == "STRING"
+            return ColumnSpec(role, types[role], categorical=role == "category", feature=feature, state=role == "state")
+
+        file = ColumnSpec("file_path", "STRING", categorical=True, standardize=False)
+        columns = (file, *[column(role) for role in self.columns()])
+        return DatasetSpec(self.suffix, self.suffix, columns, time_series=self.state is not None)
+
+
+LANDING_MARKS = (
+    RoleMarks("txn.psv", "transaction_id", "customer_id", ("amount",)),
+    RoleMarks("payments.tsv", "Payment ID", "Agency Name", ("Amount",)),
+    RoleMarks("memory.csv", "event_id", "process_id", ("timestamp",), state="memory_consumption"),
+)
+
+
+def score_drafted_files(lines: DataFrame, marks: RoleMarks) -> DataFrame:
+    """Landed files scored, each alone, with the column types their own profile gives and
+    the roles that ``marks`` names: ``file_path, line_no, record_id, category,
+    outlier_score``, one row per record, or per transition with its later record.
+
+    The types pick the scorer. Files without exactly one column of each marked name give
+    no rows, nor do time series whose time column holds no dates."""
+    lines = lines.filter(F.col("file_path").endswith(marks.suffix))
+    roles = marks.columns()
+
+    def the_one(name: str):
+        held = F.filter("record_schema", lambda c: c["name"] == name)
+        return F.when(F.size(held) == 1, F.get(held, F.lit(0)))
+
+    files = draft_schemas(lines).select("file_path", "delimiter", *[the_one(n).alias(r) for r, n in roles.items()])
+    for role in roles:
+        files = files.filter(F.col(role).isNotNull())
+    files = checkpointed(files)
+    rows = non_empty(lines).join(headers(lines).select("file_path", "header_no"), "file_path").join(files, "file_path")
+    fields = F.when(F.col("delimiter").isNull(), F.array("line")).otherwise(split_outside_quotes("line", F.col("delimiter")))
+    rows = rows.filter(F.col("line_no") > F.col("header_no")).withColumn("fields", fields)
+    types = F.struct(*[F.col(r)["data_type"].alias(r) for r in roles])
+    cell = lambda role: F.nullif(unquote(F.get("fields", F.col(role)["position"])), F.lit(""))
+    rows = rows.select("file_path", "line_no", types.alias("types"), *[cell(r).alias(r) for r in roles])
+    rows = checkpointed(rows)
+
+    scored = rows.select("file_path", "line_no", F.col("identifier").alias("record_id"), F.col("category"), F.lit(0.0).alias("outlier_score")).limit(0)
+    # At most five types per marked column, however many files there are.
+    for (kinds,) in files.select(types.alias("types")).distinct().collect():
+        spec = marks.spec(kinds.asDict())
+        if spec.time_series and spec.time_column is None:
+            continue
+        same = F.lit(True)
+        for role, kind in kinds.asDict().items():
+            same &= F.col("types")[role] == kind
+        text_id = F.col("identifier").alias("record_id")
+        typed = conform_types(rows.filter(same).withColumn("record_id", text_id), spec)
+        # Repeated identifiers are told apart, and events at one time ordered, by the line.
+        record = F.struct("identifier", "line_no", "record_id")
+        typed = standardize(typed, spec).withColumn("record", record)
+        spec = replace(spec, columns=(ColumnSpec("record", "STRING", identifier=True), *spec.columns))
+        score = {"robust_zscore": score_robust, "transitions": score_transitions, "histogram": score_histogram}[spec.scorer()]
+        of = "to_event_id" if spec.scorer() == "transitions" else "record"
+        scored = scored.union(
+            score(typed, spec).select(
+                "file_path", f"{of}.line_no", f"{of}.record_id", F.col("category").cast("string"), "outlier_score"
+            )
+        )
+    return scored
+
+
+def draft_spec_scoring(
+    spark: SparkSession, data_dir: str, marks: Sequence[RoleMarks] = LANDING_MARKS
+) -> DataFrame:
+    """Landed files scored by their draft specs once a user has marked column roles."""
+    parts = [score_drafted_files(raw_files(spark, data_dir), m) for m in marks]
+    return reduce(DataFrame.union, parts)
+
+
+def write_draft_spec_scores(spark: SparkSession, data_dir: str, output: str, mode: str = "overwrite") -> None:
+    """Entry point: score landed files by their draft specs into a table at ``output``."""
+    draft_spec_scoring(spark, data_dir).write.mode(mode).parquet(output)
+
+
 # Reference statements (DuckDB, tables registered as views under their names) -----------
 
 

@@ -25,7 +25,7 @@ from outlierlab.operators.columns import (
 )
 from outlierlab.operators.prepare import conform_types
 from outlierlab.operators.scoring import bucket_label
-from outlierlab.operators.user import apply_udf, query_view
+from outlierlab.operators.user import apply_udf, query_view, register_udf
 from outlierlab.plans.detect import load_spec
 from outlierlab.plans.people import people_age
 from outlierlab.sources.tables import (
@@ -130,6 +130,9 @@ def test_pandas_udf_matches_native(spark, folder):
     got = apply_udf(txn, "n", char_count, T.LongType(), ["purpose"])
     _same(got, txn.withColumn("n", F.length("purpose").cast("bigint")))
 
+    register_udf(spark, "char_count", char_count, "bigint")
+    _same(query_view(spark, "SELECT *, char_count(purpose) AS n FROM {txn}", txn=txn), got)
+
 
 def test_column_jobs_match_column_functions(spark, folder):
     txn = read_table(spark, folder, "transactions").select("transaction_id", "purpose", "time")

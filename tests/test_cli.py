@@ -36,3 +36,15 @@ def test_score_spec_and_quarantine(spark, sf_small, tmp_path):
     want_q = transaction_quarantine(spark, sf_small)
     got_q = spark.read.parquet(quarantine).select(*want_q.columns)
     assert compare_rows(spark_rows(got_q), spark_rows(want_q)) == []
+
+
+def test_score_delimited_files(spark, sf_small, tmp_path):
+    files, scores = str(tmp_path / "landed"), str(tmp_path / "file_scores")
+    spec = load_spec(spark, sf_small, "txn_amount")
+    table = read_table(spark, sf_small, spec.table_name)
+    columns = [c.name for c in sorted(spec.columns, key=lambda c: c.position)]
+    keep = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    table.select(*columns).write.csv(files, sep=spec.delimiter, header=True, **keep)
+    _run("score-spec", "--input", sf_small, "--spec", "txn_amount", "--output", scores, "--files", files)
+    want = detect_outliers(table, spec)
+    assert compare_rows(spark_rows(spark.read.parquet(scores).select(*want.columns)), spark_rows(want)) == []

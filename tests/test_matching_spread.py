@@ -3,6 +3,7 @@ grid-split join equals a plain join, and the matching queries give the same resu
 with a tiny grid (so that nearly every key is split) as their SQL statements."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from outlierlab.operators import matching
 from outlierlab.plans import payments as P
@@ -48,3 +49,13 @@ def test_queries_with_tiny_grid(spark, sf_small, monkeypatch, query, sql):
     monkeypatch.setattr(matching, "GRID_SIDE", 2)
     got = spark_rows(query(spark, sf_small))
     assert compare_rows(got, duck_rows(sf_small, sql), rel=1e-7) == []
+
+
+@pytest.mark.parametrize("k", [1, 2])
+def test_no_pair_is_lost_around_the_length_where_keys_change(spark, k, monkeypatch):
+    monkeypatch.setattr(matching, "VARIANT_CHARS", 5)
+    words = ["", "a", "b", "ab", "ba", "abc"] + [f"{'abcdefghij'[:n]}{end}" for n in range(3, 9) for end in ("", "x", "yz", "xy")]
+    values = spark.createDataFrame([(w,) for w in sorted(set(words))], "w string")
+    pairs = matching.similarity_join(values, "w", values, "w", k)
+    both = values.toDF("l_w").crossJoin(values.toDF("r_w")).withColumn("distance", F.levenshtein("l_w", "r_w"))
+    assert compare_rows(spark_rows(pairs), spark_rows(both.filter(F.col("distance") <= k))) == []
