@@ -5,8 +5,12 @@ Vectors close to a cut go to both sides, so near neighbours rarely part, and man
 make it unlikely that a pair is parted in all of them. Vectors are compared within
 leaves; pairs are verified by their cosine and united by connected components.
 
-The cuts are fitted on a bounded sample; every vector is then led down the trees. A leaf
-with many vectors is cut into a grid of cells of bounded size, so no task gets a whole
+Where more vectors link with each other than a leaf holds, every cut would part many of
+them. The sample shows such dense regions; a vector there is compared with all that can
+link with it, and does not go down the trees.
+
+The cuts are fitted on a bounded sample; every other vector is then led down the trees. A
+leaf or region with many vectors is cut into a grid of cells of bounded size, so no task gets a whole
 group of copies. A pair that meets in several leaves counts only in the first of them,
 so a task can return counts and a spanning set of links instead of pairs.
 """
@@ -31,6 +35,8 @@ SAMPLE_ROWS = 20_000
 LEAF_ROWS = 1_000
 #: Part of a node's vectors on either side of a cut that go to both sides.
 OVERLAP = 0.08
+#: Links of a vector, as a part of a leaf's vectors, from which it lies in a dense region.
+DENSE = 0.5
 #: Vectors on one side of a cell.
 CELL_ROWS = 2_000
 
@@ -71,6 +77,57 @@ def fit_tree(unit: np.ndarray, depth: int, overlap: float, seed: int) -> Tree:
     return Tree(directions, low, high, depth)
 
 
+@dataclass(frozen=True)
+class Regions:
+    """Where many vectors link with each other. Vectors reach into a region if their cosine
+    with one of its centres is at least ``outer``. From ``inner`` on, all their links do too."""
+
+    centres: np.ndarray
+    region: np.ndarray
+    inner: float
+    outer: float
+
+    def reached(self, unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(row, region) for every region that each row of ``unit`` reaches into, and per
+        row whether one of them has all its links."""
+        inside = np.zeros(len(unit), bool)
+        found = [np.zeros((0, 2), np.int64)]
+        for centre, region in zip(self.centres, self.region):
+            along = unit @ centre
+            inside |= along >= self.inner
+            rows = np.flatnonzero(along >= self.outer)
+            found.append(np.c_[rows, np.full(len(rows), region)])
+        rows, regions = np.unique(np.concatenate(found), axis=0).T
+        return rows, regions, inside
+
+
+def dense_regions(unit: np.ndarray, least: float, cosine: float) -> Regions:
+    """Regions around the rows of ``unit`` that link with at least ``least`` rows.
+
+    Each such row links with a centre. By the triangle inequality for angles, a vector that
+    links with such a row is within twice the linking angle of a centre, and what links
+    with that vector is within three times the angle. Centres within twice the angle of
+    each other share a region."""
+    angle = np.arccos(np.clip(cosine, -1, 1))
+    inner, outer = (np.cos(min(np.pi, times * angle)) - 1e-9 for times in (2, 3))
+    links = np.concatenate([(unit[at : at + 500] @ unit.T >= cosine).sum(axis=1) for at in range(0, len(unit), 500)])
+    order = np.argsort(-links, kind="stable")
+    dense, chosen = order[links[order] > least], []
+    while len(dense):
+        chosen.append(dense[0])
+        dense = dense[1:][unit[dense[1:]] @ unit[dense[0]] < cosine]
+    centres = unit[np.array(chosen, np.int64)]
+    region = np.full(len(centres), -1)
+    for first in range(len(centres)):
+        todo = [first] if region[first] < 0 else []
+        region[todo] = first
+        while todo:
+            near = np.flatnonzero((region < 0) & (centres @ centres[todo.pop()] >= inner))
+            region[near] = first
+            todo.extend(near)
+    return Regions(centres, region, inner, outer)
+
+
 def _spread(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The smallest id that each row (left) and column (right) reaches over links."""
     none = np.iinfo(np.int64).max
@@ -140,15 +197,19 @@ def near_duplicate_vectors(
     most = usable.groupBy("label").count().agg(F.max("count")).first()[0]
     depth = int(np.clip(np.ceil(np.log2(most / leaf_rows)), 0, max(0, np.log2(len(sample) / 16))))
     forest = [fit_tree(sample, depth, OVERLAP, seed) for seed in range(trees)]
+    # Without a cut, each tree's only leaf has all vectors.
+    regions = dense_regions(sample, len(sample) / 2**depth * DENSE if depth else np.inf, cosine)
 
     def lead(batches):
         for batch in batches:
             unit = matrix(batch["vector"])
             unit /= np.abs(unit).max(axis=1, keepdims=True)
             unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-            found = [tree.leaves(unit) for tree in forest]
-            row = np.concatenate([r for r, _ in found])
-            leaf = np.concatenate([n + i * 2**depth for i, (_, n) in enumerate(found)])
+            dense, region, inside = regions.reached(unit)
+            rest = np.flatnonzero(~inside)
+            found = [tree.leaves(unit[rest]) for tree in forest]
+            row = np.concatenate([dense, *(rest[r] for r, _ in found)])
+            leaf = np.concatenate([-1 - region, *(n + i * 2**depth for i, (_, n) in enumerate(found))])
             order = np.lexsort((leaf, row))
             parts = np.split(leaf[order], np.cumsum(np.bincount(row, minlength=len(unit)))[:-1])
             yield pd.DataFrame({"id": batch["id"], "label": batch["label"], "vector": list(unit), "leaves": parts})

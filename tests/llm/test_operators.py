@@ -114,6 +114,22 @@ def test_near_duplicate_vectors(spark):
     assert vector_forest.near_duplicate_vectors(spark.createDataFrame([], VECTORS)).count() == 0
 
 
+def test_a_group_of_near_copies_larger_than_many_leaves_keeps_its_links(spark):
+    random = np.random.default_rng(2)
+    vectors = random.standard_normal((1500, 32))
+    vectors[:500] = vectors[0] + 0.22 * random.standard_normal((500, 32))
+    vectors[501::4] = vectors[500::4] + 0.1 * random.standard_normal((250, 32))
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    near = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    found = vector_forest.near_duplicate_vectors(table, leaf_rows=25, cell_rows=200).orderBy("vec_id").collect()
+    links = np.array([r["n_links"] for r in found])
+    assert np.median(near[:500]) > 10 * 25
+    assert links[:500].tolist() == near[:500].tolist()
+    assert (links <= near).all() and links[500:].sum() >= 0.97 * near[500:].sum()
+    assert {r["component_id"] for r in found[:500]} == {0}
+
+
 def test_top_inner_products(spark, monkeypatch):
     monkeypatch.setattr(inner_products, "BLOCK", 70)
     monkeypatch.setattr(inner_products, "QUERY_BLOCK", 10)
