@@ -2,7 +2,8 @@
 
 Markup is stripped so that every block element gives one line. Elements that never hold
 the article (navigation, forms, scripts, notices, comments and the like) leave a gap of
-empty lines. Text lengths are summed over a sliding window of lines: the text surges
+empty lines. Some are told by words in their class or id, which don't count for articles
+and what contains them. Text lengths are summed over a sliding window of lines: the text surges
 where the sum rises above a threshold and dives where it falls to nothing. The lines
 between a surge and its dive are kept. Link text doesn't count. On a page with an article
 element, lines inside it count as dense, however short they are, and others as empty.
@@ -12,6 +13,7 @@ from __future__ import annotations
 
 import html as entities
 import re
+from collections import Counter
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -40,6 +42,42 @@ _AROUND = re.compile(
     r"""|comment\w*|replies|disqus|sidebar|menu|nav\w*|breadcrumbs?|footer|pagination|complementary)(?![a-z])""",
     re.IGNORECASE,
 )
+#: Classes that name a post's topics; they say nothing about the part of the page.
+_TOPIC = re.compile(r"(?<![\w-])(?:category|tag)-[\w-]+", re.IGNORECASE)
+#: Comments are often article elements of their own.
+_COMMENT = re.compile(r"""\bclass\s*=\s*(?:"|'|)(?:[^"'>]*\s)?comment(?:-body)?(?![\w-])""", re.IGNORECASE)
+
+
+def _is_around(attributes: str) -> bool:
+    return _AROUND.search(attributes) is not None and _AROUND.search(_TOPIC.sub("", attributes)) is not None
+
+
+def _holders(tags: list[re.Match]) -> set[int]:
+    """Where the elements start that contain a main element or the page's first article.
+    Later articles may be teasers in a list of related ones."""
+    found: set[int] = set()
+    stack: list[tuple[str, int]] = []
+    count: Counter[str] = Counter()
+    seen = False
+    marked = 0  # elements at the bottom of the stack that are in ``found``
+    for tag in tags:
+        name = (tag[3] or "").lower()
+        if not name or name in EMPTY or name in INLINE:
+            continue
+        if not tag[2]:
+            if name == "main" or name == "article" and not seen and not _COMMENT.search(tag[4] or ""):
+                seen = seen or name == "article"
+                found.update(start for _, start in stack[marked:])
+                marked = len(stack)
+            stack.append((name, tag.start()))
+            count[name] += 1
+        elif count[name]:
+            last = ""
+            while last != name:
+                last, _ = stack.pop()
+                count[last] -= 1
+            marked = min(marked, len(stack))
+    return found
 
 
 def lines_of(html: str) -> list[tuple[str, int, bool]]:
@@ -48,7 +86,7 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     gap = [("", 0, False)] * WINDOW
-    linked = article = at = depth = 0
+    linked = article = posts = at = depth = 0
     in_link, dropped = False, ""
 
     def end_line() -> None:
@@ -59,7 +97,9 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
         parts.clear()
         linked, in_link = 0, False
 
-    for tag in _TAG.finditer(html):
+    tags = list(_TAG.finditer(html))
+    holders = _holders(tags)
+    for tag in tags:
         if not dropped:
             parts.append(html[at : tag.start()])
             linked += (tag.start() - at) * in_link
@@ -67,7 +107,11 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
         closing, name, attributes = tag[2], (tag[3] or "").lower(), tag[4] or ""
         if not name:
             continue
-        around = name not in EMPTY and name not in ("html", "body") and _AROUND.search(attributes) is not None
+        if name in ARTICLE and not posts:
+            around = _COMMENT.search(attributes) is not None
+        else:
+            around = name not in EMPTY and name not in ("html", "body") and _is_around(attributes)
+            around = around and tag.start() not in holders
         if dropped:
             if name == dropped:
                 depth += -1 if closing else 1
@@ -90,6 +134,7 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
             end_line()
             if name in ARTICLE:
                 article = max(0, article + (-1 if closing else 1))
+                posts = max(0, posts + (-1 if closing else 1)) if name == "article" else posts
                 lines.extend(gap)
     if not dropped:
         parts.append(html[at:])

@@ -123,6 +123,14 @@ def test_main_text_of_an_article():
     assert main_text(page) == f"A & B\none two three\n{SENTENCE}"
 
 
+@pytest.mark.parametrize("name", ["post category-social", "post tag-web-search", "post related", "share"])
+def test_words_in_the_class_of_an_article_do_not_drop_it(name):
+    comments = f"<div class=comments><article class='comment-body'>{PARAGRAPH}</article></div>"
+    page = f"<div class='search page'><article class='{name}'><p>Start{PARAGRAPH}<div class='ads'>Buy</div></article></div>{comments}"
+    assert main_text(page) == f"Start\n{SENTENCE}"
+    assert main_text(f"<div class='{name}'><main id=login>{PARAGRAPH}</main></div>") == SENTENCE
+
+
 def test_main_text_without_an_article_element():
     menu = "<div><a href='/1'>Home page of this site</a> <a href='/2'>All the news that there is</a></div>"
     page = f"<body>{menu}<div><h2>Title</h2>{PARAGRAPH * 2}</div><ol class=comments><li>{SENTENCE}</ol><div>(c) 2020</div>"
