@@ -5,8 +5,9 @@ the article (navigation, forms, scripts, notices, comments and the like) leave a
 empty lines. Some are told by words in their class or id, which don't count for articles
 and what contains them. Text lengths are summed over a sliding window of lines: the text surges
 where the sum rises above a threshold and dives where it falls to nothing. The lines
-between a surge and its dive are kept. Link text doesn't count. On a page with an article
-element, lines inside it count as dense, however short they are, and others as empty.
+between a surge and its dive are kept. Link text doesn't count. Lines inside an article
+element count as dense, however short they are. Others are kept only if one of their
+stretches has more text than any article, as where articles are mere teasers.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from __future__ import annotations
 import html as entities
 import re
 from collections import Counter
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -85,7 +87,6 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
     for every dropped element and around articles."""
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
-    gap = [("", 0, False)] * WINDOW
     linked = article = posts = at = depth = 0
     in_link, dropped = False, ""
 
@@ -126,35 +127,48 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
             dropped, depth = name, 1
             if name not in INLINE:
                 end_line()
-                lines.extend(gap)
+                lines.extend([("", 0, article > 0)] * WINDOW)
         elif name in INLINE:
             in_link = not closing if name == "a" else in_link
             parts.append(" " if name == "br" else "")
         else:
             end_line()
             if name in ARTICLE:
-                article = max(0, article + (-1 if closing else 1))
+                before, article = article, max(0, article + (-1 if closing else 1))
                 posts = max(0, posts + (-1 if closing else 1)) if name == "article" else posts
-                lines.extend(gap)
+                lines.extend([("", 0, min(before, article) > 0)] * WINDOW)
     if not dropped:
         parts.append(html[at:])
     end_line()
     return lines
 
 
+def _stretches(sizes: list[int]) -> list[int]:
+    """For each line the number of its stretch between a surge and a dive, or 0."""
+    sums = [sum(sizes[i : i + WINDOW]) for i in range(len(sizes))]
+    surge = min(SURGE, max(sums, default=0))
+    found, number, inside = [], 0, False
+    for size, dense in zip(sizes, sums):
+        before, inside = inside, dense > 0 and (inside or size > 0 and dense >= surge)
+        number += inside and not before
+        found.append(number if inside else 0)
+    return found
+
+
 def main_text(html: str | None) -> str:
     """The page's main text, one line per block; empty if there is none."""
     lines = lines_of(html or "")
-    if any(inside for _, _, inside in lines):
-        lines = [(text, SURGE, True) if inside else ("", 0, False) for text, _, inside in lines]
-    sums = [sum(size for _, size, _ in lines[i : i + WINDOW]) for i in range(len(lines))]
-    surge = min(SURGE, max(sums, default=0))
-    kept, inside = [], False
-    for (text, size, _), dense in zip(lines, sums):
-        inside = dense > 0 and (inside or size > 0 and dense >= surge)
-        if inside and text:
-            kept.append(text)
-    return "\n".join(kept)
+    sizes = [size for _, size, _ in lines]
+    articles = [sum(size for _, size, _ in part) for inside, part in groupby(lines, lambda x: x[2]) if inside]
+    if any(inside and text for text, _, inside in lines):
+        others = [0 if inside else size for _, size, inside in lines]
+        longest: Counter[int] = Counter()
+        for stretch, size in zip(_stretches(others), others):
+            longest[stretch] += size if stretch else 0
+        if max(longest.values()) <= max(articles):
+            others = [0] * len(lines)
+        sizes = [SURGE if inside and text else size for (text, _, inside), size in zip(lines, others)]
+    return "\n".join(text for (text, _, _), stretch in zip(lines, _stretches(sizes)) if stretch and text)
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html", out_col: str = "main_text") -> DataFrame:

@@ -131,6 +131,13 @@ def test_words_in_the_class_of_an_article_do_not_drop_it(name):
     assert main_text(f"<div class='{name}'><main id=login>{PARAGRAPH}</main></div>") == SENTENCE
 
 
+def test_main_text_beside_articles_that_are_teasers():
+    teaser = "<article><h3>More news</h3></article>"
+    page = f"<div>{PARAGRAPH * 3}</div>{teaser * 2}<div>(c) 2020</div>"
+    assert main_text(page) == "\n".join([SENTENCE] * 3 + ["More news"] * 2)
+    assert main_text(f"<div>{PARAGRAPH * 2}</div><article>{PARAGRAPH * 3}</article>") == "\n".join([SENTENCE] * 3)
+
+
 def test_main_text_without_an_article_element():
     menu = "<div><a href='/1'>Home page of this site</a> <a href='/2'>All the news that there is</a></div>"
     page = f"<body>{menu}<div><h2>Title</h2>{PARAGRAPH * 2}</div><ol class=comments><li>{SENTENCE}</ol><div>(c) 2020</div>"
