@@ -2,7 +2,7 @@
 
 Markup is stripped so that every block element gives one line. Elements that never hold
 the article (navigation, forms, scripts, notices, comments and the like) leave a gap of
-empty lines. Some are told by words in their class or id, which don't count for articles
+empty lines, unless the text before and after them has the same parent element. Some are told by words in their class or id, which don't count for articles
 and what contains them. Text lengths are summed over a sliding window of lines: the text surges
 where the sum rises above a threshold and dives where it falls to nothing. The lines
 between a surge and its dive are kept. Link text doesn't count. Lines inside an article
@@ -37,6 +37,8 @@ INLINE = frozenset(
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 DROPPED = frozenset("nav footer aside form menu dialog button head".split())
 ARTICLE = frozenset(("article", "main"))
+#: Elements that count as the parent of the text blocks in them.
+PARENTS = frozenset("article body center details div fieldset header main section td".split())
 #: Words in class, id or role that mark parts around the article.
 _AROUND = re.compile(
     r"""\b(?:class|id|role)\s*=\s*(?:"|'|)[^"'>]*?(?<![a-z])(?<!no-)(?<!has-)(?<!with-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent"""
@@ -84,16 +86,22 @@ def _holders(tags: list[re.Match]) -> set[int]:
 
 def lines_of(html: str) -> list[tuple[str, int, bool]]:
     """(text, characters outside links, inside an article) per block, with empty lines
-    for every dropped element and around articles."""
+    around articles and for dropped elements between texts of different parents."""
     lines: list[tuple[str, int, bool]] = []
     parts: list[str] = []
     linked = article = posts = at = depth = 0
     in_link, dropped = False, ""
+    parents: list[tuple[str, int]] = [("", 0)]  # each with the place of its start tag
+    count: Counter[str] = Counter()
+    removed, last_parent = False, -1
 
     def end_line() -> None:
-        nonlocal linked, in_link
+        nonlocal linked, in_link, removed, last_parent
         text = " ".join(entities.unescape("".join(parts)).split())
         if text:
+            if removed and parents[-1][1] != last_parent:
+                lines.extend([("", 0, article > 0)] * WINDOW)
+            removed, last_parent = False, parents[-1][1]
             lines.append((text, max(0, len(text) - linked), article > 0))
         parts.clear()
         linked, in_link = 0, False
@@ -127,12 +135,20 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
             dropped, depth = name, 1
             if name not in INLINE:
                 end_line()
-                lines.extend([("", 0, article > 0)] * WINDOW)
+                removed = True
         elif name in INLINE:
             in_link = not closing if name == "a" else in_link
             parts.append(" " if name == "br" else "")
         else:
             end_line()
+            if name in PARENTS and not closing:
+                parents.append((name, tag.end()))
+                count[name] += 1
+            elif count[name]:
+                last = ""
+                while last != name:
+                    last, _ = parents.pop()
+                    count[last] -= 1
             if name in ARTICLE:
                 before, article = article, max(0, article + (-1 if closing else 1))
                 posts = max(0, posts + (-1 if closing else 1)) if name == "article" else posts

@@ -144,6 +144,12 @@ def test_main_text_without_an_article_element():
     assert main_text(page) == f"Title\n{SENTENCE}\n{SENTENCE}"
 
 
+def test_main_text_goes_on_after_a_removed_part():
+    advert = "<div class=advert>Buy <div>now</div></div>"
+    page = f"<body><div>{PARAGRAPH * 2}{advert}<p>Short end.</p></div>{advert}<div>(c) 2020</div>"
+    assert main_text(page) == f"{SENTENCE}\n{SENTENCE}\nShort end."
+
+
 def test_main_text_of_odd_pages():
     assert main_text(None) == main_text("") == main_text("<script>if (a < b) x()</script>") == ""
     assert main_text("plain text") == "plain text"
