@@ -3,7 +3,8 @@
 Each stage takes (spark, documents, folder) and returns a DataFrame, which is written as
 Parquet and read again as the next stage's documents:
 
-1. ``language``: texts without a recognizable language go.
+1. ``language``: texts without a recognizable language go; if no document has a language
+   label, those without a letter.
 2. ``near_duplicates``: one document of each group of near-duplicates stays.
 3. ``secrets``: secrets are masked in the texts.
 4. ``mixing``: documents are repeated or left out so that sources meet their weights.
@@ -23,7 +24,11 @@ from outlierlab.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    found = language.predict_languages(docs, language.sample_languages(docs))
+    """Without any labelled text to learn from, all texts with a letter stay."""
+    model = language.sample_languages(docs)
+    if not model:
+        return language.with_letters(docs)
+    found = language.predict_languages(docs, model)
     return found.filter(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 

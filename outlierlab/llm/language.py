@@ -161,6 +161,16 @@ def sample_languages(
     return tuple((lang, text) for lang, text in model if len(_letters(text)) > 1)
 
 
+def with_letters(documents: DataFrame, text_col: str = "text") -> DataFrame:
+    """The rows of ``documents`` whose text has a letter."""
+
+    @F.pandas_udf("boolean")
+    def lettered(texts: pd.Series) -> pd.Series:
+        return pd.Series([bool(_letters(t or "").any()) for t in texts], dtype=bool)
+
+    return documents.filter(lettered(text_col))
+
+
 def predict_languages(documents: DataFrame, samples: tuple[tuple[str, str], ...], text_col: str = "text") -> DataFrame:
     """``documents`` with ``lang_pred`` and ``lang_score`` added.
 

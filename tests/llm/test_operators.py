@@ -228,6 +228,13 @@ def test_main_text_table(spark):
     assert sorted(map(tuple, extract_main_text(table).collect())) == [(1, ""), (2, "x")]
 
 
+def test_texts_stay_if_no_language_is_known(spark):
+    table = docs(spark, [(1, "some text", None, "a"), (2, None, None, "a"), (3, "12 !", None, "a"), (4, "ein Text", None, "b"), (5, "", None, "b")])
+    kept = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert kept.columns == table.columns
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     table = docs(spark, [(i, f"{LONG[i * 9 :]} and {i}", "en", "a") for i in range(20)] + ODD)
     for _, stage in corpus_pipeline.STAGES[:-1]:
