@@ -10,9 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlierlab.llm import (
+    benchmark_text,
+    hard_negatives,
     inner_products,
     language,
     main_text,
+    merkle,
     mixing,
     packing,
     repeats,
@@ -130,3 +133,38 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     samples = language.sample_languages(documents.filter(~held_out))
     found = language.predict_languages(documents.select("doc_id", "text"), samples)
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def mined_hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth embedding and its five best positives, the five best vectors of
+    another label that score 80 to 100 percent of the positive. A seventh of the labels is
+    moved on by one, so that labels and neighbourhoods differ."""
+    vectors = read_table(spark, folder, "embeddings").filter(vector_forest.finite("embedding"))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = vectors.select("vec_id", label.alias("label"), inner_products.quantized("embedding").alias("vector"))
+    return hard_negatives.mine_hard_negatives(vectors.filter("vec_id % 100 = 0"), vectors)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The Merkle manifest of the documents, by language, and what it says about a copy in
+    which a third of the texts lost their capitals."""
+    documents = read_table(spark, folder, "documents")
+    fields = lambda text: merkle.row_digest(["doc_id", "source", "lang", "n_chars", text])
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0
+    copied = F.when(changed, fields(F.translate("text", benchmark_text.UPPER, benchmark_text.LOWER)))
+    rows = documents.select("doc_id", "lang", fields("text").alias("leaf"), copied.alias("copied"))
+    rows = rows.withColumn("copied", F.coalesce("copied", "leaf"))
+    return merkle.manifest(rows, "doc_id", "lang", "leaf", "copied")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with ten words in a row of a benchmark item, or a whole shorter item."""
+    found = benchmark_text.find_benchmark_text(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
