@@ -156,8 +156,8 @@ def manifest(rows: DataFrame, id_col: str, group_col: str, leaf_col: str, claime
     leaves = rows.select(
         group.alias("group"), F.col(id_col).alias("id"), F.col(leaf_col).alias("digest"), claimed.alias("claimed")
     )
-    # As text, an id passes through pandas unchanged, null or not.
-    leaves = numbered(leaves, "group", ["id", "digest", "claimed"]).withColumn("id", F.col("id").cast("string"))
+    # Written first, as sorting by ranges reads its input twice. As text, an id passes through pandas unchanged, null or not.
+    leaves = numbered(checkpointed(leaves), "group", ["id", "digest", "claimed"]).withColumn("id", F.col("id").cast("string"))
     tables = climb(leaves)
     subroots = tables[-1].select(F.lit("").alias("group"), F.col("group").alias("name"), "digest")
     upper = climb(numbered(subroots, "group", ["name"]))
