@@ -28,7 +28,7 @@ from outlierlab.operators.lineage import checkpointed
 
 FAN_OUT = 8
 #: Levels of a subtree that one task builds, over at most FAN_OUT ** TASK_LEVELS nodes.
-TASK_LEVELS = 5
+TASK_LEVELS = 4
 
 PATH = "path array<struct<left: string, right: string>>, subroot string, root string"
 
