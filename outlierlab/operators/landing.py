@@ -77,21 +77,20 @@ def detect_delimiters(lines: DataFrame) -> DataFrame:
 
     Columns: ``file_path, delimiter, per_line, lines``.
     """
-    ne = non_empty(lines)
-    outside = F.regexp_replace("line", '"[^"]*("|$)', "")
-    cands = F.regexp_replace(outside, '[A-Za-z0-9 :/"]', "")
-    chars = ne.select("file_path", "line_no", F.explode(F.regexp_extract_all(cands, F.lit("(?s)(.)"), 1)).alias("ch"))
-    per_line = chars.groupBy("file_path", "line_no", "ch").agg(F.count(F.lit(1)).alias("k"))
-    per_char = per_line.groupBy("file_path", "ch").agg(
-        F.min("k").alias("kmin"), F.max("k").alias("kmax"), F.count(F.lit(1)).alias("nlines")
-    )
+    outside = lambda line: F.regexp_replace(line, '"[^"]*("|$)', "")
+    # Only characters of a file's first line can stand on all of its lines.
+    first = F.regexp_replace(outside("header"), '[A-Za-z0-9 :/"]', "")
+    chars = F.array_distinct(F.regexp_extract_all(first, F.lit("(?s)(.)"), 1)).alias("chars")
+    rows = non_empty(lines).select("file_path", outside("line").alias("line"))
+    rows = rows.join(headers(lines).select("file_path", chars), "file_path")
+    times = lambda ch: F.length("line") - F.length(F.replace("line", ch, F.lit("")))
+    found = rows.select("file_path", F.explode(F.transform("chars", lambda ch: F.struct(ch.alias("ch"), times(ch).alias("k")))))
+    per_char = found.groupBy("file_path", "col.ch").agg(F.min("col.k").alias("kmin"), F.max("col.k").alias("kmax"))
     counts = lines.groupBy("file_path").agg(F.count_if(F.col("line") != "").alias("lines"))
     prio = F.coalesce(
         *[F.when(F.col("ch") == d, F.lit(i)) for i, d in enumerate(DELIMITER_PREFERENCE)], F.lit(len(DELIMITER_PREFERENCE))
     )
-    qual = per_char.join(counts, "file_path").filter(
-        (F.col("kmin") == F.col("kmax")) & (F.col("nlines") == F.col("lines"))
-    )
+    qual = per_char.filter((F.col("kmin") == F.col("kmax")) & (F.col("kmin") > 0))
     best = qual.groupBy("file_path").agg(F.min(F.struct(prio.alias("p"), F.col("ch"), F.col("kmin"))).alias("__b"))
     out = counts.join(best, "file_path", "left")
     return out.select(
@@ -179,7 +178,7 @@ def draft_schemas(lines: DataFrame) -> DataFrame:
     return cols.groupBy("file_path", "delimiter").agg(schema.alias("record_schema"))
 
 
-def _plain_name(name: Column) -> Column:
+def plain_name(name: Column) -> Column:
     """A column name in lower case, each space and bracket made '_'."""
     return F.lower(F.regexp_replace(name, "[ ()]", "_"))
 
@@ -194,13 +193,13 @@ def match_specs(drafts: DataFrame, specs: DataFrame) -> DataFrame:
 
     One row per file and spec that share a column name: ``file_path, spec_name,
     delimiter_fits, missing, mistyped, usable``; both lists hold the spec's names."""
-    has = lambda c: F.struct(_plain_name(c["name"]).alias("key"), c["data_type"].alias("data_type"))
+    has = lambda c: F.struct(plain_name(c["name"]).alias("key"), c["data_type"].alias("data_type"))
     files = drafts.select("file_path", "delimiter", F.transform("record_schema", has).alias("has"))
     want = lambda c: F.struct(
         c["position"].alias("position"),
         c["name"].alias("name"),
         F.upper(F.trim(c["data_type"])).alias("data_type"),
-        _plain_name(c["name"]).alias("key"),
+        plain_name(c["name"]).alias("key"),
     )
     wanted = F.array_sort(F.transform("record_schema", want)).alias("wants")
     specs = specs.select("spec_name", F.col("delimiter").alias("spec_delimiter"), wanted)
@@ -227,6 +226,28 @@ def match_specs(drafts: DataFrame, specs: DataFrame) -> DataFrame:
     return checked.withColumn("usable", usable)
 
 
+def file_column(name: str) -> Column:
+    """The first column of a file's ``record_schema`` with this name, compared as in
+    :func:`match_specs`; NULL if there is none."""
+    same = lambda c: plain_name(c["name"]) == plain_name(F.lit(name))
+    return F.get(F.filter("record_schema", same), F.lit(0))
+
+
+def landed_records(lines: DataFrame, files: DataFrame, columns: list[str]) -> DataFrame:
+    """The non-empty lines after the header of the given files as ``file_path, line_no,
+    types`` and ``columns``, whose values are text as in the file, empty fields NULL.
+
+    ``files`` has ``file_path, delimiter`` and for each of ``columns`` the file's column
+    (position, name, data_type) that fills it, or NULL. ``types`` holds their data types."""
+    rows = non_empty(lines).join(headers(lines).select("file_path", "header_no"), "file_path")
+    rows = rows.filter(F.col("line_no") > F.col("header_no")).join(files, "file_path")
+    fields = F.when(F.col("delimiter").isNull(), F.array("line")).otherwise(split_outside_quotes("line", F.col("delimiter")))
+    rows = rows.withColumn("__fields", fields)
+    types = F.struct(*[F.col(f"`{c}`")["data_type"].alias(c) for c in columns])
+    cell = lambda c: F.nullif(unquote(F.get("__fields", F.col(f"`{c}`")["position"])), F.lit(""))
+    return rows.select("file_path", "line_no", types.alias("types"), *[cell(c).alias(c) for c in columns])
+
+
 def split_cells(lines: DataFrame, separators: Mapping[str, str] = KNOWN_SEPARATORS) -> DataFrame:
     """Files with a header and a known separator as one long table of named cells:
     ``file_path, line_no, position, column_name, value`` (all text, empty fields NULL),

@@ -12,10 +12,17 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Tables written inside the present ``temporary_tables`` block, if there is one.
+_made: ContextVar[list[str] | None] = ContextVar("_made", default=None)
+
+
 def intermediate_folder(spark: SparkSession) -> str:
     """Where the session keeps intermediate tables: its checkpoint folder
     (``spark.checkpoint.dir``), else a folder beside its warehouse tables. Both are
@@ -30,4 +37,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
     intermediate tables, and read back."""
     path = os.path.join(intermediate_folder(df.sparkSession), "tables", uuid.uuid4().hex)
     df.write.parquet(path)
+    if _made.get() is not None:
+        _made.get().append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Removes the tables that ``checkpointed`` writes inside the block when the block ends,
+    so that a job that runs for long, or again and again, leaves none behind. Whatever is
+    computed from them has to be written inside the block."""
+    made: list[str] = []
+    token = _made.set(made)
+    try:
+        yield
+    finally:
+        _made.reset(token)
+        for path in made:
+            place = spark._jvm.org.apache.hadoop.fs.Path(path)
+            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)

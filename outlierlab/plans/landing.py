@@ -14,16 +14,13 @@ from outlierlab.operators.joins import attach_scores
 from outlierlab.operators.landing import (
     detect_delimiters,
     draft_schemas,
-    headers,
+    landed_records,
     match_specs,
-    non_empty,
     parse_headerless,
     parse_with_header,
     profile_types,
     quarantine_lines,
     split_cells,
-    split_outside_quotes,
-    unquote,
 )
 from outlierlab.operators.lineage import checkpointed
 from outlierlab.operators.prepare import conform_types, standardize
@@ -32,11 +29,9 @@ from outlierlab.plans.detect import (
     SPEC_TABLE,
     detect_outliers,
     load_spec,
-    score_histogram,
-    score_robust,
-    score_transitions,
     unified_scores,
 )
+from outlierlab.plans.landing_folder import score_records
 from outlierlab.sources.tables import read_table
 from outlierlab.spec import ColumnSpec, DatasetSpec
 
@@ -154,10 +149,11 @@ class RoleMarks:
         def column(role: str) -> ColumnSpec:
             # A textual state is standardized like a feature.
             feature = role.startswith("feature") or role == "state" and types[role] == "STRING"
-            return ColumnSpec(role, types[role], categorical=role == "category", feature=feature, state=role == "state")
+            return ColumnSpec(
+                role, types[role], identifier=role == "identifier", categorical=role == "category", feature=feature, state=role == "state"
+            )
 
-        file = ColumnSpec("file_path", "STRING", categorical=True, standardize=False)
-        columns = (file, *[column(role) for role in self.columns()])
+        columns = tuple(column(role) for role in self.columns())
         return DatasetSpec(self.suffix, self.suffix, columns, time_series=self.state is not None)
 
 
@@ -186,13 +182,8 @@ def score_drafted_files(lines: DataFrame, marks: RoleMarks) -> DataFrame:
     for role in roles:
         files = files.filter(F.col(role).isNotNull())
     files = checkpointed(files)
-    rows = non_empty(lines).join(headers(lines).select("file_path", "header_no"), "file_path").join(files, "file_path")
-    fields = F.when(F.col("delimiter").isNull(), F.array("line")).otherwise(split_outside_quotes("line", F.col("delimiter")))
-    rows = rows.filter(F.col("line_no") > F.col("header_no")).withColumn("fields", fields)
+    rows = checkpointed(landed_records(lines, files, list(roles)))
     types = F.struct(*[F.col(r)["data_type"].alias(r) for r in roles])
-    cell = lambda role: F.nullif(unquote(F.get("fields", F.col(role)["position"])), F.lit(""))
-    rows = rows.select("file_path", "line_no", types.alias("types"), *[cell(r).alias(r) for r in roles])
-    rows = checkpointed(rows)
 
     scored = rows.select("file_path", "line_no", F.col("identifier").alias("record_id"), F.col("category"), F.lit(0.0).alias("outlier_score")).limit(0)
     # At most five types per marked column, however many files there are.
@@ -203,19 +194,9 @@ def score_drafted_files(lines: DataFrame, marks: RoleMarks) -> DataFrame:
         same = F.lit(True)
         for role, kind in kinds.asDict().items():
             same &= F.col("types")[role] == kind
-        text_id = F.col("identifier").alias("record_id")
-        typed = conform_types(rows.filter(same).withColumn("record_id", text_id), spec)
-        # Repeated identifiers are told apart, and events at one time ordered, by the line.
-        record = F.struct("identifier", "line_no", "record_id")
-        typed = standardize(typed, spec).withColumn("record", record)
-        spec = replace(spec, columns=(ColumnSpec("record", "STRING", identifier=True), *spec.columns))
-        score = {"robust_zscore": score_robust, "transitions": score_transitions, "histogram": score_histogram}[spec.scorer()]
-        of = "to_event_id" if spec.scorer() == "transitions" else "record"
-        scored = scored.union(
-            score(typed, spec).select(
-                "file_path", f"{of}.line_no", f"{of}.record_id", F.col("category").cast("string"), "outlier_score"
-            )
-        )
+        same_types = rows.filter(same).withColumn("__id", F.col("identifier"))
+        typed = standardize(conform_types(same_types, spec), spec).withColumnsRenamed({"file_path": "__file", "line_no": "__line"})
+        scored = scored.union(score_records(typed, spec))
     return scored
 
 

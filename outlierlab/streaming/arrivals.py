@@ -7,6 +7,8 @@ repeats input:
 * arrival rows go to a file sink, which commits each batch exactly once
 * per-file scores are written by ``foreachBatch`` into a table partitioned by file with
   dynamic partition overwrite, so re-processing a file replaces its rows
+* a landing folder of mixed layouts is scored the same way, each file with every spec of
+  the catalog that fits it
 * running word counts are kept in the checkpointed state store and the complete
   counts table is overwritten by each batch
 
@@ -16,18 +18,23 @@ and no scoring state is kept beyond the checkpoint.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from outlierlab.operators.lineage import checkpointed, temporary_tables
 from outlierlab.operators.prepare import typed_column
 from outlierlab.operators.text import word_count
 from outlierlab.plans.detect import detect_outliers, with_file_key
+from outlierlab.plans.landing_folder import SCORES, fitting_specs, score_landing_files
 from outlierlab.spec import DatasetSpec
 
+log = logging.getLogger(__name__)
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -92,6 +99,32 @@ def score_per_file(rows: DataFrame, spec: DatasetSpec, file_col: str = "source_f
     return scored.select(file_col, *[c for c in scored.columns if c != file_col])
 
 
+#: Changed files that are named to the reader, which then opens no others.
+NAMED_FILES = 1_000
+
+
+def rows_of_changed_files(batch: DataFrame, landed: DataFrame, file_col: str) -> DataFrame:
+    """The rows in ``landed`` of every file that has rows in ``batch``, whole. Where files
+    lie in a folder each, named by ``file_col``, or are tagged with their path, only theirs
+    are read."""
+    changed = batch.select(file_col).distinct()
+    names = [name for (name,) in changed.limit(NAMED_FILES + 1).collect()]
+    if len(names) > NAMED_FILES:
+        return landed.join(changed, file_col, "left_semi")
+    return landed.filter(F.col(file_col).isin(names))
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")).start()
+
+
+def _replace_files(rows: DataFrame, file_col: str, output: str) -> None:
+    """Write rows into their files' partitions of ``output``, in place of what is there."""
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(file_col).parquet(output)
+
+
 def start_per_file_scoring(
     stream: DataFrame,
     landed: Callable[[], DataFrame],
@@ -106,21 +139,55 @@ def start_per_file_scoring(
 
     A file's rows may arrive in several pieces and triggers. So a batch only tells which
     files have changed; their rows are read again, whole, from ``landed``, which returns
-    the folder's present contents as a table (see ``read_landed``)."""
+    the folder's present contents as a table (see ``read_landed``). Other files are not read
+    if each lies in a folder named by ``file_col`` or is tagged with its path."""
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        changed = batch.select(file_col).distinct()
-        scored = score_per_file(landed().join(changed, file_col, "left_semi"), spec, file_col)
-        (
-            scored.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(file_col)
-            .parquet(output)
-        )
-
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+        with temporary_tables(batch.sparkSession):
+            rows = rows_of_changed_files(batch, landed(), file_col)
+            _replace_files(score_per_file(rows, spec, file_col), file_col, output)
+
+    return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+
+
+def start_landing_folder_scoring(
+    stream: DataFrame,
+    landed: Callable[[], DataFrame],
+    specs: DataFrame,
+    output: str,
+    files_output: str,
+    checkpoint: str,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Score the files arriving in a folder of mixed layouts, each alone and with every spec
+    that fits it. ``stream`` and ``landed`` (see ``start_per_file_scoring``) hold the files'
+    lines: ``file_path, line_no, line``.
+
+    Scores go to ``output``; read them with ``read_landing_scores``. ``files_output`` gets a
+    row per file with its profile, the specs that ``fits`` it, and what is wrong about the
+    others; files that no spec fits are also logged. A file that is processed again, or has
+    changed, replaces its rows in both."""
+
+    def write_batch(batch: DataFrame, epoch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            lines = checkpointed(rows_of_changed_files(batch, landed(), "file_path").select("file_path", "line_no", "line"))
+            files = checkpointed(fitting_specs(lines, specs))
+            scores = score_landing_files(lines, specs, files)
+            # A row without a spec stands for the file itself, so that a file without any
+            # scores now still replaces those it had.
+            _replace_files(scores.unionByName(lines.select("file_path").distinct(), allowMissingColumns=True), "file_path", output)
+            _replace_files(files, "file_path", files_output)
+            unfit = files.filter(F.size("fits") == 0)
+            log.info("batch %d: no spec fits %d files, among them %s", epoch_id, unfit.count(), [r[0] for r in unfit.select("file_path").take(10)])
+
+    return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
+
+
+def read_landing_scores(spark: SparkSession, output: str) -> DataFrame:
+    """What ``start_landing_folder_scoring`` wrote: ``file_path, spec_name, line_no,
+    record_id, category, outlier_score``."""
+    scores = spark.read.schema(SCORES).parquet(output).filter(F.col("spec_name").isNotNull())
+    return scores.select("file_path", *[c for c in scores.columns if c != "file_path"])
 
 
 def start_running_word_count(
@@ -133,6 +200,4 @@ def start_running_word_count(
         counts.write.mode("overwrite").parquet(output)
 
     writer = word_count(stream, col).writeStream.outputMode("complete").foreachBatch(write_batch)
-    writer = writer.option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return _start(writer, checkpoint, available_now)
