@@ -2,8 +2,10 @@
 
 Markup is stripped so that every block element gives one line. Elements that never hold
 the article (navigation, forms, scripts, notices, comments and the like) leave a gap of
-empty lines, unless the text before and after them has the same parent element. Some are told by words in their class or id, which don't count for articles
-and what contains them. Text lengths are summed over a sliding window of lines: the text surges
+empty lines, unless the text before and after them has the same parent element. Some are
+told by words in their class or id, which don't count for articles and what contains them;
+inside an article, words that may name its subject count only for boxes of links or of next
+to no text. A form around most of the page is no such element. Text lengths are summed over a sliding window of lines: the text surges
 where the sum rises above a threshold and dives where it falls to nothing. The lines
 between a surge and its dive are kept. Link text doesn't count. Lines inside an article
 element count as dense, however short they are. Others are kept only if one of their
@@ -15,6 +17,8 @@ from __future__ import annotations
 import html as entities
 import re
 from collections import Counter
+from collections.abc import Callable
+from functools import cache
 from itertools import groupby
 
 import pandas as pd
@@ -35,25 +39,81 @@ INLINE = frozenset(
     " span strike strong sub sup time tt u var wbr".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-DROPPED = frozenset("nav footer aside form menu dialog button head".split())
+DROPPED = frozenset("nav footer aside menu dialog button head".split())
 ARTICLE = frozenset(("article", "main"))
 #: Elements that count as the parent of the text blocks in them.
 PARENTS = frozenset("article body center details div fieldset header main section td".split())
-#: Words in class, id or role that mark parts around the article.
-_AROUND = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*(?:"|'|)[^"'>]*?(?<![a-z])(?<!no-)(?<!has-)(?<!with-)(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent"""
-    r"""|notice|gdpr|popup|modal|newsletter|subscribe|signup|login|search|share|sharing|social|related|recommend\w*"""
-    r"""|comment\w*|replies|disqus|sidebar|menu|nav\w*|breadcrumbs?|footer|pagination|complementary)(?![a-z])""",
+_ATTRIBUTE = re.compile(r"""(?<![\w-])(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]*)""", re.IGNORECASE)
+_WORD = r"(?<![a-z])(?<!no-)(?<!has-)(?<!with-)(?:{})(?![a-z])"
+#: Words in class, id or role that mark parts around the article, and words that may as well
+#: name what a part of the article is about.
+_PART = re.compile(
+    _WORD.format(
+        r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|popup|newsletter|subscribe|signup"
+        r"|comment\w*|replies|disqus|sidebar|breadcrumbs?|pagination|complementary|navigation|navbar"
+    ),
     re.IGNORECASE,
 )
+_PART_OR_SUBJECT = re.compile(
+    _WORD.format(r"banner|notice|modal|login|search|share|sharing|social|related|recommend\w*|menu|nav\w*|footer"), re.IGNORECASE
+)
+#: Ids of reader comments inside an article. Other ids there are mostly made from headings.
+_COMMENT_IDS = frozenset(("comments", "respond", "disqus_thread"))
+#: Elements that are text of their own, not boxes around some.
+TEXTS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre figcaption td th".split())
+#: A box with fewer characters may be a caption of buttons.
+FEW_CHARACTERS = 40
 #: Classes that name a post's topics; they say nothing about the part of the page.
 _TOPIC = re.compile(r"(?<![\w-])(?:category|tag)-[\w-]+", re.IGNORECASE)
 #: Comments are often article elements of their own.
 _COMMENT = re.compile(r"""\bclass\s*=\s*(?:"|'|)(?:[^"'>]*\s)?comment(?:-body)?(?![\w-])""", re.IGNORECASE)
 
 
-def _is_around(attributes: str) -> bool:
-    return _AROUND.search(attributes) is not None and _AROUND.search(_TOPIC.sub("", attributes)) is not None
+class Contents:
+    """How much text each element holds, and how much of it is in links."""
+
+    def __init__(self, html: str, tags: list[re.Match]):
+        self.held: dict[int, tuple[int, int]] = {}
+        stack: list[tuple[str, int, int, int]] = []
+        count: Counter[str] = Counter()
+        text = linked = at = 0
+        for tag in tags:
+            size = len(html[at : tag.start()].strip())
+            text, linked, at = text + size, linked + size * (count["a"] > 0), tag.end()
+            name = (tag[3] or "").lower()
+            if not name or name in EMPTY:
+                continue
+            if not tag[2]:
+                stack.append((name, tag.start(), text, linked))
+                count[name] += 1
+            elif count[name]:
+                last = ""
+                while last != name:
+                    last, start, *before = stack.pop()
+                    count[last] -= 1
+                    self.held[start] = text - before[0], linked - before[1]
+        self.text = text + len(html[at:].strip())
+        for _, start, *before in stack:
+            self.held[start] = self.text - before[0], linked - before[1]
+
+    def is_frame(self, start: int) -> bool:
+        """Whether the element holds most of the page's text."""
+        return 2 * self.held[start][0] > self.text
+
+    def is_part(self, name: str, start: int) -> bool:
+        """Whether the element reads like a box around the article: links or next to nothing."""
+        text, linked = self.held[start]
+        return 2 * linked > text or name not in TEXTS and text < FEW_CHARACTERS
+
+
+def _is_around(name: str, attributes: str, inside: bool, is_part: Callable[[], bool]) -> bool:
+    """Whether class, id or role mark an element as a part around the article. Inside one,
+    words that may name a subject count only if the text looks like such a part as well."""
+    values = [(key.lower(), value.strip("\"'")) for key, value in _ATTRIBUTE.findall(attributes)]
+    if inside and name not in TEXTS and any(key == "id" and value.lower() in _COMMENT_IDS for key, value in values):
+        return True
+    words = _TOPIC.sub("", " ".join(value for key, value in values if key != "id" or not inside))
+    return _PART.search(words) is not None or _PART_OR_SUBJECT.search(words) is not None and (not inside or is_part())
 
 
 def _holders(tags: list[re.Match]) -> set[int]:
@@ -108,6 +168,7 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
 
     tags = list(_TAG.finditer(html))
     holders = _holders(tags)
+    contents = cache(lambda: Contents(html, tags))
     for tag in tags:
         if not dropped:
             parts.append(html[at : tag.start()])
@@ -119,8 +180,9 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
         if name in ARTICLE and not posts:
             around = _COMMENT.search(attributes) is not None
         else:
-            around = name not in EMPTY and name not in ("html", "body") and _is_around(attributes)
+            around = bool(attributes) and not closing and name not in EMPTY and name not in ("html", "body")
             around = around and tag.start() not in holders
+            around = around and _is_around(name, attributes, article > 0, lambda: contents().is_part(name, tag.start()))
         if dropped:
             if name == dropped:
                 depth += -1 if closing else 1
@@ -131,6 +193,8 @@ def lines_of(html: str) -> list[tuple[str, int, bool]]:
             same, dropped = name == dropped, ""
             if same:
                 continue
+        if name == "form" and not closing:
+            around = around or not (tag.start() in holders or contents().is_frame(tag.start()))
         if not closing and (around or name in DROPPED or name == "header" and not article):
             dropped, depth = name, 1
             if name not in INLINE:

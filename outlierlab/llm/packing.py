@@ -47,6 +47,22 @@ def load_tokenizer(folder: str):
     )
 
 
+@lru_cache(maxsize=2)
+def load_exact_tokenizer(folder: str):
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+
+
+def encode(text: str, folder: str) -> np.ndarray:
+    """The text's token ids. The faster tokenizer gives up on about a million blanks or line
+    ends in a row; such texts go to the other one."""
+    try:
+        return load_tokenizer(folder).encode_to_numpy(text, allowed_special="all")
+    except ValueError:
+        return np.array(load_exact_tokenizer(folder).encode(text, add_special_tokens=False).ids)
+
+
 def piece_starts(length: int, limit: int) -> list[int]:
     """Where the pieces of a document begin: all are ``limit`` long but the first."""
     return [0, *range((length - 1) % limit + 1, length, limit)]
@@ -67,12 +83,11 @@ def token_pieces(
     docs = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def cut(batches):
-        encode = load_tokenizer(folder).encode_to_numpy
         for batch in batches:
             for at in range(0, len(batch), TEXTS_AT_ONCE):
                 rows = []
                 for own, text in batch.iloc[at : at + TEXTS_AT_ONCE].itertuples(index=False):
-                    ids = np.append(encode(text, allowed_special="all") if text else [], END_OF_DOCUMENT).astype("<u4")
+                    ids = np.append(encode(text, folder) if text else [], END_OF_DOCUMENT).astype("<u4")
                     starts = piece_starts(len(ids), limit)
                     rows += [
                         (own, i, a, b - a, ids[a:b].tobytes()) for i, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)]))

@@ -101,9 +101,11 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 BASE_KINDS = ("assign", "access", "hex")
 
 
-def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
-    """Secrets in each document: counts and a digest for the base kinds, and all spans."""
-    found, _ = secrets.find_secrets(read_table(spark, folder, "documents"))
+def secret_spans(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
+    """Secrets in each document: counts and a digest for the base kinds, and all spans. With
+    a folder for the ``ledger``, only texts that no earlier run has seen are scanned."""
+    documents = read_table(spark, folder, "documents")
+    found = secrets.find_with_ledger(documents, ledger) if ledger else secrets.find_secrets(documents)[0]
     base = F.filter("spans", lambda s: s["kind"].isin(*BASE_KINDS))
     joined = lambda spans: F.array_join(
         F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ","

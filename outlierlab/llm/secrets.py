@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,6 +133,24 @@ def find_secrets(
     return ids.join(hits, "blob", "left").select(id_col, "blob", F.coalesce("spans", none).alias("spans")), new
 
 
+def find_with_ledger(
+    documents: DataFrame, path: str, rules: Sequence[Rule] = RULES, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
+    """The findings of :func:`find_secrets`, with the ledger kept as Parquet in ``path``:
+    only texts and rule versions that no earlier run has seen are scanned, and what they
+    give is appended. The first run makes the folder."""
+    spark = documents.sparkSession
+    try:
+        ledger = spark.read.schema(LEDGER).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        ledger = None
+    findings, new = find_secrets(documents, ledger, rules, id_col, text_col)
+    new.write.mode("append").parquet(path)
+    return findings
+
+
 def mask_secrets(documents: DataFrame, text_col: str = "text", rules: Sequence[Rule] = RULES, id_col: str = "doc_id") -> DataFrame:
     """``documents`` with each secret in ``text_col`` replaced by ``[kind]``; overlapping
     ones become one mark. No row is dropped, and a null text stays null."""
@@ -142,10 +161,11 @@ def mask_secrets(documents: DataFrame, text_col: str = "text", rules: Sequence[R
     def mask(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([t if s is None or t is None else masked(t, s) for t, s in zip(texts, spans)], dtype=object)
 
-    text = mask(F.col(text_col), F.col("spans")) if text_col in documents.columns else F.col(text_col)
-    joined = documents.join(hits, blob_id(text_col) == F.col("masked_blob"), "left")
-    changed = F.when(F.col("spans").isNull(), F.col(text_col)).otherwise(text)
-    return joined.select(*[changed.alias(c) if c == text_col else F.col(c) for c in documents.columns])
+    # In a struct, the documents' columns can have any name.
+    rows = documents.select(F.struct("*").alias("row"), F.col(text_col).alias("text"), blob_id(text_col).alias("blob"))
+    joined = rows.join(hits, F.col("blob") == F.col("masked_blob"), "left")
+    changed = F.when(F.col("spans").isNull(), F.col("text")).otherwise(mask("text", "spans"))
+    return joined.select(*[changed.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in documents.columns])
 
 
 def masked(text: str, spans) -> str:

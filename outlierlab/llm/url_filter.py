@@ -95,7 +95,8 @@ def judge_urls(
     url_col: str = "url",
     html_col: str = "html",
 ) -> DataFrame:
-    """``pages`` without ``html_col``, with url_host, url_path, url_rule and url_verdict.
+    """``pages`` without ``html_col``, with url_host, url_path, url_rule and url_verdict in
+    place of any columns of these names.
 
     ``url_rule`` is the rule that fits the page's own address, null if none does. Pages
     without a rule are blocked if an alias is blocked by a rule and none is allowed by
@@ -105,10 +106,10 @@ def judge_urls(
     links = alias_links(pages, url_col, html_col)
     links = links if redirects is None else links.union(redirects.select("url", "target"))
     links = checkpointed(links.distinct())
-    kept = [c for c in pages.columns if c != html_col]
-    judged = pages.select(
-        *kept, url_host(F.col(url_col)).alias("url_host"), url_path(F.col(url_col)).alias("url_path")
-    )
+    kept = [c for c in pages.columns if c not in (html_col, "url_host", "url_path", "url_rule", "url_verdict")]
+    url = F.col(url_col)
+    # In a struct, the pages' columns can have any name.
+    judged = pages.select(F.struct(*kept).alias("page"), url_host(url).alias("url_host"), url_path(url).alias("url_path"))
     ends = links.select(F.col("url").alias("end")).union(links.select("target"))
     ends = ends.select(url_address(F.col("end")).alias("address"), url_host(F.col("end")).alias("host"), url_path(F.col("end")).alias("path"))
     verdicts = rule_verdicts(judged.select(F.col("url_host").alias("host"), F.col("url_path").alias("path")), rules)
@@ -123,7 +124,7 @@ def judge_urls(
         # "allow" sorts before "block", so the smallest verdict gives it precedence.
         decided = ruled.groupBy("page_group").agg(F.min("verdict").alias("alias_verdict"))
         aliases = groups.join(decided, "page_group").select("address", "alias_verdict")
-        judged = judged.join(aliases, url_address(F.col(url_col)) == F.col("address"), "left")
+        judged = judged.join(aliases, url_address(F.col("page")[url_col]) == F.col("address"), "left")
         alias_verdict = F.col("alias_verdict")
     verdict = F.coalesce("own_verdict", alias_verdict, F.lit("allow"))
-    return judged.select(*kept, "url_host", "url_path", "url_rule", verdict.alias("url_verdict"))
+    return judged.select(*[F.col("page")[c].alias(c) for c in kept], "url_host", "url_path", "url_rule", verdict.alias("url_verdict"))

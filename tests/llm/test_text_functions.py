@@ -1,5 +1,7 @@
 """Operators on single texts, tested without Spark. All texts are made up for the tests."""
 
+import os
+
 import numpy as np
 import pytest
 import xxhash
@@ -80,6 +82,13 @@ def test_pieces_are_full_but_the_first():
     assert packing.piece_starts(12, 4) == [0, 4, 8]
 
 
+def test_very_long_runs_of_blanks_are_encoded():
+    folder = os.environ["TOKENIZER_DIR"]
+    exact = packing.load_exact_tokenizer(folder)
+    for text in ["a" + " " * 2_000_000 + "b", "\n" * 2_000_000, " \t\n" * 9 + "<|endoftext|> Été", "a" * 5_000]:
+        assert packing.encode(text, folder).tolist() == exact.encode(text, add_special_tokens=False).ids
+
+
 def test_placing_fills_sequences_without_gaps_or_overflow():
     random = np.random.default_rng(0)
     lengths = np.minimum(random.lognormal(6, 1, 5000).astype(int) + 1, 2048)
@@ -150,6 +159,35 @@ def test_main_text_goes_on_after_a_removed_part():
     assert main_text(page) == f"{SENTENCE}\n{SENTENCE}\nShort end."
 
 
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<h2 id='related-work'>{}</h2>", "<section id='search-algorithms'>{}</section>", "<h2 id='comments'>{}</h2>",
+        "<section class='social history'>{}</section>", "<p data-id='share-price'>{}</p>", "<p class='notice'>{}</p>",
+    ],
+)
+def test_parts_of_an_article_stay_whatever_their_subject_is(part):
+    page = f"<article>{PARAGRAPH}{part.format('The sea rises and falls, and nobody on the shore minds it.')}{PARAGRAPH}</article>"
+    assert main_text(page) == f"{SENTENCE}\nThe sea rises and falls, and nobody on the shore minds it.\n{SENTENCE}"
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        "<div class='share'>Share this</div>", "<div class='related'><a>Another long story of the sea</a> and <a>one of the shore</a></div>",
+        "<div id='comments'>{0}{0}</div>", "<section class='comments'>{0}{0}</section>", "<div class='advert big'>{0}</div>",
+        "<form><label>Mail</label><input>{0}<button>Send</button></form>",
+    ],
+)
+def test_parts_around_an_article_go_from_inside_it(part):
+    assert main_text(f"<article>{PARAGRAPH * 2}{part.format(PARAGRAPH)}{PARAGRAPH}</article>") == "\n".join([SENTENCE] * 3)
+
+
+def test_main_text_in_a_form_around_the_page():
+    page = f"<form id=aspnetForm><nav>Home</nav><div>{PARAGRAPH * 5}<select><option>A</select><button>Go</button></div></form>"
+    assert main_text(page) == main_text(f"<body>{page}</body>") == "\n".join([SENTENCE] * 5)
+
+
 def test_main_text_of_odd_pages():
     assert main_text(None) == main_text("") == main_text("<script>if (a < b) x()</script>") == ""
     assert main_text("plain text") == "plain text"

@@ -1,12 +1,14 @@
 """Queries over whole tables, compared with plain Python. All rows are made up."""
 
 import hashlib
+import os
 import re
 import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 
 from outlierlab.llm import benchmark_text, hard_negatives, merkle, queries
 
@@ -216,3 +218,121 @@ def test_benchmark_text_is_cut_out(spark):
     assert cut(coverage=0.5)[3] == "é  é"
     assert benchmark_text.remove_benchmark_text(docs, items).columns == docs.columns
     assert cut() == cut() and benchmark_text.find_benchmark_text(docs, items.limit(0)).filter("n_hit > 0").count() == 0
+
+
+# Secrets, URL rules, packing, fingerprints and inner products -----------------------------
+
+def secret_texts():
+    # The keys below are made up for this test.
+    texts = ['API_Key = "abcd1234" and token: short', "AKIA" + "A1" * 8 + " " + "0a" * 20, None, "", "é secret=token=abcdefgh", "plain"]
+    return [(i, t, "en", None, 1, "x", 5, "z") for i, t in enumerate(texts * 2)]
+
+
+def spans_by_force(text):
+    kinds = {
+        "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 8),
+        "access": (r"()AKIA[A-Z0-9]+", 16),
+        "hex": (r"()[0-9a-f]+", 32),
+    }
+    found = []
+    for order, (kind, (pattern, least)) in enumerate(kinds.items()):
+        hits = [m for m in re.finditer(pattern, text or "") if len(m[1] or m[0]) >= least]
+        found += [(m.start(), order, f"{kind}:{m.start()}:{m.end()}") for m in hits]
+    found.sort()
+    counts = [sum(order == o for _, o, _ in found) for order in range(3)]
+    return (*counts, hashlib.sha256(",".join(s for _, _, s in found).encode()).hexdigest())
+
+
+def test_secret_spans_and_their_ledger(spark, folder, tmp_path):
+    data, ledger = folder(documents=(secret_texts(), DOCS)), str(tmp_path / "ledger")
+    for kept in (None, ledger, ledger):
+        found = {r[0]: tuple(r[1:5]) for r in queries.secret_spans(spark, data, kept).collect()}
+        assert found == {i: spans_by_force(text) for i, text, *_ in secret_texts()}
+    seen = spark.read.parquet(ledger)
+    assert seen.count() == seen.distinct().count() == 5 * 5  # five texts, null being empty, and five rules
+
+
+def test_masking_with_columns_of_any_name(spark):
+    names = ["spans", "blob", "masked_blob", "text", "row", "doc_id"]
+    # The key is made up for this test.
+    docs = spark.createDataFrame([("a", "b", "c", "token=abcdefgh!", "d", 1), ("a", "b", "c", None, "d", 2)], names)
+    from outlierlab.llm.secrets import mask_secrets
+
+    assert sorted(map(tuple, mask_secrets(docs).collect()), key=lambda r: r[-1]) == [
+        ("a", "b", "c", "[assign]!", "d", 1), ("a", "b", "c", None, "d", 2)
+    ]
+
+
+PAGES = "page_id long, url string, html string, address string, host string, page_group int, url_rule string"
+
+
+def url_by_force(url):
+    head, sep, rest = (url or "").partition("://")
+    host, path = re.match(r"([^/?#]*)([^?#]*)", rest if sep else "").groups()
+    host = host.translate(LOWER)
+    fits = [(len(h + p), h + p, v) for h, p, v in queries.URL_RULES if (host == h or host.endswith("." + h)) and path.startswith(p)]
+    _, rule, verdict = max(fits, default=(0, None, "allow"))
+    return host, path, rule, verdict
+
+
+@pytest.mark.parametrize("html", ["<p>x", "<link rel=canonical href='http://blocked.com/de/'>"])
+def test_url_verdicts(spark, folder, html):
+    urls = ["http://a.org/x", "http://EXAMPLE.org/es/1?q", "https://www.example.org/en/12#a", "http://b.com/de/", "x://c.com/fr/de/", "http://d.net",
+            "http://myorg/", "nothing", None, "", "http://example.org/en/2", "http://b.com?/de/"]
+    rows = [(i, url, html if i in (3, 5, 11) else None, "a", "b", 3, "c") for i, url in enumerate(urls)]
+    found = {r[0]: tuple(r[1:]) for r in queries.url_verdicts(spark, folder(pages=(rows, PAGES))).collect()}
+    for i, url in enumerate(urls):
+        want = url_by_force(url)
+        moved = "canonical" in html and i in (5, 11)
+        assert found[i] == ((*want[:3], "block") if moved else want)
+
+
+def test_packed_sequences(spark, folder):
+    from tokenizers import Tokenizer
+
+    exact = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    texts = ["one two", None, "", "Été " * 3000, " " * 1_100_000, "x", "x"]
+    rows = [(i, t, "en", None, 1, "x", 5, "z") for i, t in enumerate(texts)]
+    found = queries.packed_sequences(spark, folder(documents=(rows, DOCS))).collect()
+    pieces, places = defaultdict(list), defaultdict(list)
+    for r in found:
+        pieces[r["doc_id"]].append((r["piece"], r["start"], r["length"], r["ids_crc32"]))
+        places[r["sequence_id"]].append((r["offset"], r["length"]))
+    for i, text in enumerate(texts):
+        ids = np.array([*exact.encode(text or "", add_special_tokens=False).ids, 0], "<u4")
+        at = [p[1] for p in sorted(pieces[i])] + [len(ids)]
+        assert sorted(pieces[i]) == [(n, a, b - a, zlib.crc32(ids[a:b].tobytes())) for n, (a, b) in enumerate(zip(at, at[1:]))]
+        assert at[0] == 0 and all(b - a == 2048 for a, b in zip(at[1:], at[2:]))
+    for inside in places.values():
+        inside.sort()
+        assert inside[0][0] == 0 and all(a + n == b for (a, n), (b, _) in zip(inside, inside[1:])) and sum(inside[-1]) <= 2048
+
+
+def test_text_near_duplicates(spark, folder):
+    rows, _ = leaky()
+    rows += [(i + 100, text and text.upper(), *rest) for i, text, *rest in rows[:6]]
+    found = {r[0]: (r[1], r[2]) for r in queries.text_near_duplicates(spark, folder(documents=(rows, DOCS))).collect()}
+    prints = {}
+    for i, text, *_ in rows:
+        words = re.findall(r"[^\x20\x09-\x0D]+", (text or "").translate(LOWER))
+        hashes = [xxhash.xxh64_intdigest(" ".join(words[k : k + 3]), 42) for k in range(max(1, len(words) - 2))] if words else []
+        prints[i] = sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in hashes) > len(hashes))
+    group = {i: i for i in prints}
+    for _ in prints:
+        for a in prints:
+            for b in prints:
+                if (prints[a] ^ prints[b]).bit_count() <= 2:
+                    group[a] = group[b] = min(group[a], group[b])
+    assert found == {i: (f"{prints[i]:016x}", group[i]) for i in prints}
+
+
+def test_top_vectors(spark, folder):
+    rows = vectors()
+    good = {i: [int(np.floor(256 * np.float64(np.float32(x)))) for x in v] for i, v, *_ in rows if v and len(v) == 8 and all(x is not None and np.isfinite(x) for x in v)}
+    rows = [r for r in rows if r[1] is None or len(r[1]) != 2]
+    found = {tuple(r) for r in queries.top_vectors(spark, folder(embeddings=(rows, VECTORS))).collect()}
+    want = set()
+    for q in (i for i in good if i % 50 == 0):
+        scored = sorted((-sum(a * b for a, b in zip(good[q], v)), i) for i, v in good.items() if i != q)
+        want |= {(q, rank, i, -s) for rank, (s, i) in enumerate(scored[:5], 1)}
+    assert found == want
