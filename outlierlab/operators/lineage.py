@@ -26,10 +26,16 @@ _made: ContextVar[list[str] | None] = ContextVar("_made", default=None)
 def intermediate_folder(spark: SparkSession) -> str:
     """Where the session keeps intermediate tables: its checkpoint folder
     (``spark.checkpoint.dir``), else a folder beside its warehouse tables. Both are
-    settings of the session that every executor can reach."""
+    settings of the session that every executor can reach; on a cluster, the warehouse's
+    default place on the driver's own disk is refused."""
     sc = spark.sparkContext
     folder = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    return folder or os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "intermediate")
+    if folder:
+        return folder
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    if not sc.master.startswith("local") and warehouse.removeprefix("file:") == os.path.join(os.getcwd(), "spark-warehouse"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return os.path.join(warehouse, "intermediate")
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
@@ -42,17 +48,22 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def remove_tables(spark: SparkSession, paths: list[str]) -> None:
+    for path in paths:
+        place = spark._jvm.org.apache.hadoop.fs.Path(path)
+        place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+
+
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
+def temporary_tables(spark: SparkSession) -> Iterator[list[str]]:
     """Removes the tables that ``checkpointed`` writes inside the block when the block ends,
     so that a job that runs for long, or again and again, leaves none behind. Whatever is
-    computed from them has to be written inside the block."""
+    computed from them has to be written inside the block. Gives the list of their paths;
+    one that is taken from it stays."""
     made: list[str] = []
     token = _made.set(made)
     try:
-        yield
+        yield made
     finally:
         _made.reset(token)
-        for path in made:
-            place = spark._jvm.org.apache.hadoop.fs.Path(path)
-            place.getFileSystem(spark._jsc.hadoopConfiguration()).delete(place, True)
+        remove_tables(spark, made)
