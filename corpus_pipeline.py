@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlierlab.llm import language, mixing, packing, secrets, simhash
-from outlierlab.operators.lineage import checkpointed
+from outlierlab.operators.lineage import checkpointed, remove_tables, temporary_tables
 from outlierlab.sources.tables import read_table
 
 
@@ -61,8 +61,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the table ``documents`` in ``sf_dir``."""
-    docs = read_table(spark, sf_dir, "documents")
+    """All stages over the table ``documents`` in ``sf_dir``. A stage's input is removed
+    once its output is written, and so are the tables it used on the way."""
+    docs, before = read_table(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = checkpointed(stage(spark, docs, sf_dir))
+        with temporary_tables(spark) as made:
+            docs = checkpointed(stage(spark, docs, sf_dir))
+            output = [made.pop()]
+        remove_tables(spark, before)
+        before = output
     return docs

@@ -1,6 +1,7 @@
 """Operators on small tables with odd rows. All texts, pages and keys are made up."""
 
 import hashlib
+import pathlib
 
 import numpy as np
 import pytest
@@ -8,6 +9,7 @@ import pytest
 import corpus_pipeline
 from outlierlab.llm import inner_products, language, mixing, packing, repeats, secrets, simhash, url_filter, vector_forest
 from outlierlab.llm.main_text import extract_main_text
+from outlierlab.operators.lineage import intermediate_folder
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars int, id string, value int, length int"
 
@@ -244,3 +246,11 @@ def test_pipeline_stages_keep_the_columns(spark):
     assert corpus_pipeline.STAGES[-1][1](spark, table, "").filter("sequence_id IS NULL").count() == 0
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs(spark, []), "").count() == 0
+
+
+def test_the_pipeline_leaves_only_its_result(spark, tmp_path):
+    docs(spark, ODD).write.parquet(str(tmp_path / "documents.parquet"))
+    tables = pathlib.Path(intermediate_folder(spark).removeprefix("file:")) / "tables"
+    before = set(tables.glob("*")) if tables.exists() else set()
+    packed = corpus_pipeline.run(spark, str(tmp_path))
+    assert len(set(tables.glob("*")) - before) == 1 and packed.count() > 0
