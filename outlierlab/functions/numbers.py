@@ -39,3 +39,12 @@ def parse_boolean(c: Column | str) -> Column:
     """'true' or 'false' in any case (trimmed) as a boolean, else NULL."""
     t = F.lower(F.trim(_col(c)))
     return F.when(t == "true", F.lit(True)).when(t == "false", F.lit(False))
+
+
+# How a double above ten million, or very near 0, is written out as text.
+WRITTEN_DOUBLE = r"^-?([0-9]\.[0-9]+E-?[0-9]+|Infinity)\z|^NaN\z"
+
+
+def parse_written_double(c: Column | str) -> Column:
+    """Like :func:`parse_decimal`, and also reads every double back that was written as text."""
+    return F.coalesce(parse_decimal(c), F.when(_col(c).rlike(WRITTEN_DOUBLE), _col(c).cast("double")))

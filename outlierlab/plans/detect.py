@@ -25,8 +25,9 @@ from outlierlab.operators.matching import apply_buckets, fuzzy_buckets
 from outlierlab.operators.prepare import apply_rules, conform_types, rule_counts, standardize
 from outlierlab.operators.scoring import histogram_score, robust_zscore
 from outlierlab.operators.transitions import state_transitions, transition_scores
+from outlierlab.operators.user import GroupScorer, score_groups
 from outlierlab.sources.tables import read_table, read_with_spec
-from outlierlab.spec import ColumnSpec, DatasetSpec, spec_from_table, specs_from_table
+from outlierlab.spec import ColumnSpec, DatasetSpec, SpecError, spec_from_table, specs_from_table
 
 log = logging.getLogger(__name__)
 
@@ -96,24 +97,41 @@ def score_histogram(prepared: DataFrame, spec: DatasetSpec, merge_within: Sequen
     return histogram_score(merged, spec.categories, feats).select(*keep, "bucket_size", "outlier_score")
 
 
+def score_prepared(
+    prepared: DataFrame, spec: DatasetSpec, pairing: str = "consecutive", merge_within: Sequence[str] = ()
+) -> DataFrame:
+    """Score a prepared table with the scorer that the spec's column roles call for."""
+    kind = spec.scorer()
+    if kind == "robust_zscore":
+        return score_robust(prepared, spec)
+    if kind == "transitions":
+        return score_transitions(prepared, spec, pairing)
+    return score_histogram(prepared, spec, merge_within)
+
+
+def score_custom(prepared: DataFrame, spec: DatasetSpec, scorer: GroupScorer) -> DataFrame:
+    """Score the spec's feature with the caller's own function of a category's values."""
+    if len(spec.features) != 1 or spec.features[0].data_type not in ("DOUBLE", "BIGINT"):
+        raise SpecError(f"spec {spec.spec_name!r}: a scoring function needs exactly one feature, a number")
+    return score_groups(prepared, spec.categories, spec.features[0].name, scorer)
+
+
 def detect_outliers(
     df: DataFrame,
     spec: DatasetSpec,
     pairing: str = "consecutive",
     dedupe: bool = True,
     merge_within: Sequence[str] = (),
+    scorer: GroupScorer | None = None,
 ) -> DataFrame:
-    """Score a raw table by its spec with the scorer its column roles call for. Spelling
-    variants are merged apart for each group of ``merge_within``."""
-    kind = spec.scorer()
-    if kind == "robust_zscore":
-        feature = spec.features[0].name
-        keep = [c for c in [spec.identifier, *spec.categories, feature] if c]
-        return score_robust(prepare(df, spec, dedupe, keep), spec)
-    prepared = prepare(df, spec, dedupe)
-    if kind == "transitions":
-        return score_transitions(prepared, spec, pairing)
-    return score_histogram(prepared, spec, merge_within)
+    """Score a raw table by its spec with the scorer its column roles call for, or with the
+    caller's own ``scorer`` (see ``operators.user.score_groups``). Spelling variants are
+    merged apart for each group of ``merge_within``."""
+    if scorer or spec.scorer() == "robust_zscore":
+        keep = [c for c in [spec.identifier, *spec.categories, *[f.name for f in spec.features]] if c]
+        prepared = prepare(df, spec, dedupe, keep)
+        return score_custom(prepared, spec, scorer) if scorer else score_robust(prepared, spec)
+    return score_prepared(prepare(df, spec, dedupe), spec, pairing, merge_within)
 
 
 def with_file_key(spec: DatasetSpec, file_col: str = "source_file") -> DatasetSpec:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from outlierlab.operators.landing import draft_schemas, file_column, landed_records, match_specs
 from outlierlab.operators.lineage import checkpointed
 from outlierlab.operators.prepare import apply_rules, conform_types, standardize, typed_column
-from outlierlab.plans.detect import score_histogram, score_robust, score_transitions
+from outlierlab.plans.detect import score_prepared
 from outlierlab.spec import ColumnSpec, DatasetSpec, specs_from_table
 
 SCORES = "file_path string, spec_name string, line_no int, record_id string, category string, outlier_score double"
@@ -63,12 +63,8 @@ def score_records(rows: DataFrame, spec: DatasetSpec) -> DataFrame:
     record = ColumnSpec("__record", "STRING", identifier=True)
     file = ColumnSpec("__file", "STRING", categorical=True, standardize=False)
     by_file = replace(spec, columns=(record, file, *[replace(c, identifier=False) for c in spec.columns]))
-    kind = spec.scorer()
-    if kind == "histogram":
-        scored = score_histogram(rows, by_file, merge_within=["__file"])
-    else:
-        scored = {"robust_zscore": score_robust, "transitions": score_transitions}[kind](rows, by_file)
-    of = "to_event_id" if kind == "transitions" else "__record"
+    scored = score_prepared(rows, by_file, merge_within=["__file"])
+    of = "to_event_id" if spec.scorer() == "transitions" else "__record"
     names = [F.col(f"`{c}`").cast("string") for c in spec.categories]
     category = names[0] if len(names) == 1 else F.concat_ws("|", *names) if names else F.lit(None).cast("string")
     return scored.select(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,7 @@ from outlierlab.operators.prepare import spec_faults
 from outlierlab.operators.ranking import rank_scores
 from outlierlab.operators.scoring import approx_robust_zscore, robust_ratio, zscore
 from outlierlab.operators.stats import group_median_mad, group_moments, group_values
-from outlierlab.operators.user import query_view
+from outlierlab.operators.user import GroupScorer, query_view
 from outlierlab.plans import duck_sql as _d
 from outlierlab.plans.detect import detect_outliers, load_spec, prepare
 from outlierlab.sources.tables import read_table
@@ -47,6 +48,35 @@ def transaction_outlier_detection(spark: SparkSession, data_dir: str) -> DataFra
     return scored.select("transaction_id", "customer_id", "amount", "outlier_score")
 
 
+def outside_middle_half(values: np.ndarray) -> np.ndarray:
+    """How far each value lies outside the quartiles of all, in their distance from each
+    other. In the middle half the score is 0; without any spread there, values outside
+    score infinity and those inside none (NaN)."""
+    low, high = np.quantile(values, [0.25, 0.75])
+    spread, beyond = high - low, np.maximum(np.maximum(low - values, values - high), 0)
+    beyond[beyond < 1e-9] = 0
+    if spread < 1e-9:
+        return np.where(beyond > 0, np.inf, np.nan)
+    return beyond / spread
+
+
+def custom_scorer_outlier_detection(
+    spark: SparkSession, data_dir: str, scorer: GroupScorer = outside_middle_half
+) -> DataFrame:
+    """Each amount scored within its canonical customer (spec txn_amount) by a function of
+    the customer's amounts that the caller supplies."""
+    spec = load_spec(spark, data_dir, TXN_SPEC)
+    scored = detect_outliers(read_table(spark, data_dir, spec.table_name), spec, scorer=scorer)
+    return scored.select("transaction_id", "customer_id", "amount", "outlier_score")
+
+
+def write_custom_scores(
+    spark: SparkSession, data_dir: str, output: str, scorer: GroupScorer = outside_middle_half, mode: str = "overwrite"
+) -> None:
+    """Entry point: write the scores of the caller's function to a table at ``output``."""
+    custom_scorer_outlier_detection(spark, data_dir, scorer).write.mode(mode).parquet(output)
+
+
 def top_transaction_outliers(spark: SparkSession, data_dir: str, n: int = 100) -> DataFrame:
     """The ``n`` transactions with the most unusual amounts for their customer."""
     ranked = rank_scores(transaction_outlier_detection(spark, data_dir), "outlier_score", ["transaction_id"], n)
@@ -205,6 +235,19 @@ SELECT dev.transaction_id, dev.customer_id, dev.amount, {_d.robust('dev.d', 'mad
 FROM dev JOIN mad ON dev.customer_id IS NOT DISTINCT FROM mad.customer_id
 """
 
+OUTSIDE_MIDDLE_HALF_SQL = f"""
+WITH kept AS (
+  SELECT transaction_id, {_d.canonical('customer_id')} AS customer_id, {_d.amount('amount')} AS amount
+  FROM {_TXN} WHERE {_d.amount('amount')} IS NOT NULL AND {_d.amount('amount')} > 0),
+q AS (SELECT customer_id, quantile_cont(amount, 0.25) AS q1, quantile_cont(amount, 0.75) AS q3 FROM kept GROUP BY customer_id),
+d AS (SELECT kept.*, greatest(q1 - amount, amount - q3, 0) AS far, q3 - q1 AS spread
+      FROM kept JOIN q ON kept.customer_id IS NOT DISTINCT FROM q.customer_id)
+SELECT transaction_id, customer_id, amount,
+       CASE WHEN spread >= 1e-9 THEN CASE WHEN far < 1e-9 THEN 0 ELSE far / spread END
+            WHEN far >= 1e-9 THEN 'Infinity'::DOUBLE END AS outlier_score
+FROM d
+"""
+
 TOP_TRANSACTION_OUTLIERS_SQL = f"""
 SELECT * FROM (
   SELECT CAST(row_number() OVER (ORDER BY outlier_score DESC NULLS LAST, transaction_id) AS INT) AS rank,

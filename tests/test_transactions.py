@@ -9,6 +9,7 @@ from tests.compare import compare_rows, duck_rows, spark_rows
 CASES = [
     (T.transaction_outlier_detection, T.TRANSACTION_ROBUST_SCORES_SQL),
     (T.top_transaction_outliers, T.TOP_TRANSACTION_OUTLIERS_SQL),
+    (T.custom_scorer_outlier_detection, T.OUTSIDE_MIDDLE_HALF_SQL),
     (T.customer_amount_lists, T.CUSTOMER_AMOUNT_LISTS_SQL),
     (T.customer_amount_moments, T.CUSTOMER_AMOUNT_MOMENTS_SQL),
     (T.customer_amount_median_mad, T.CUSTOMER_AMOUNT_MEDIAN_MAD_SQL),
