@@ -119,6 +119,13 @@ def select_roles(df: DataFrame, spec: DatasetSpec) -> DataFrame:
     return df.select(*keep)
 
 
+def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:
+    """One row per ``key``: the one with the greatest ``version``, of several equal ones the
+    greatest row. Partial results combine before the shuffle, however many versions a key has."""
+    rest = F.struct(version, *[c for c in df.columns if c not in (key, version)])
+    return df.groupBy(key).agg(F.max(rest).alias("__latest")).select(key, "__latest.*")
+
+
 def rename_columns(df: DataFrame, mapping: Mapping[str, str] | Sequence[str]) -> DataFrame:
     """Rename columns by a name-to-name mapping, or by position from a list of names."""
     if isinstance(mapping, Mapping):

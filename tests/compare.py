@@ -17,6 +17,7 @@ TABLES = (
     "transactions",
     "process_states",
     "payments",
+    "payment_arrivals",
     "people",
     "employees",
     "corpus_lines",
