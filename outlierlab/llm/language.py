@@ -145,15 +145,18 @@ def sample_languages(
     chars: int = SAMPLE_CHARS,
 ) -> tuple[tuple[str, str], ...]:
     """The model: (language, sample text) pairs. Of each language, the ``texts`` rows whose
-    id has the smallest hash give up to ``chars`` characters each; rows without a
-    language, without text or with a null id give none."""
+    id has the smallest hash give up to ``chars`` characters each, from anywhere in the
+    text; rows without a language, without text or with a null id give none."""
     hashed = F.xxhash64(id_col)
     rows = labelled.filter(F.col(lang_col).isNotNull() & F.col(text_col).isNotNull() & F.col(id_col).isNotNull())
     ranked = rows.select(id_col, lang_col).withColumn(
         "rank", F.row_number().over(Window.partitionBy(lang_col).orderBy(hashed, id_col))
     )
     chosen = ranked.filter(F.col("rank") <= texts).select(id_col).distinct()
-    sample = rows.join(F.broadcast(chosen), id_col).select(lang_col, id_col, F.substring(text_col, 1, chars)).collect()
+    # From a place that the id decides, so that all parts of texts are learned from.
+    room = F.greatest(F.char_length(text_col) - chars + 1, F.lit(1))
+    part = F.substring(text_col, F.pmod(hashed, room).cast("int") + 1, chars)
+    sample = rows.join(F.broadcast(chosen), id_col).select(lang_col, id_col, part).collect()
     found: dict[str, list[str]] = {}
     for lang, _, text in sorted(sample):
         found.setdefault(lang, []).append(text)
