@@ -113,10 +113,14 @@ def standardize(df: DataFrame, spec: DatasetSpec) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
+def role_columns(spec: DatasetSpec) -> list[str]:
+    """The identifier, category, state and feature columns, in spec order."""
+    return [c.name for c in spec.columns if c.identifier or c.categorical or c.state or c.feature]
+
+
 def select_roles(df: DataFrame, spec: DatasetSpec) -> DataFrame:
-    """Keep the identifier, category, state and feature columns, in spec order."""
-    keep = [c.name for c in spec.columns if c.identifier or c.categorical or c.state or c.feature]
-    return df.select(*keep)
+    """Keep the columns that have a role."""
+    return df.select(*role_columns(spec))
 
 
 def latest_versions(df: DataFrame, key: str, version: str) -> DataFrame:

@@ -18,11 +18,12 @@ import logging
 from dataclasses import dataclass, replace
 from typing import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from outlierlab.operators.matching import apply_buckets, fuzzy_buckets
-from outlierlab.operators.prepare import apply_rules, conform_types, rule_counts, standardize
+from outlierlab.operators.lineage import checkpointed, temporary_tables
+from outlierlab.operators.prepare import apply_rules, conform_types, role_columns, rules_condition, standardize
 from outlierlab.operators.scoring import histogram_score, robust_zscore
 from outlierlab.operators.transitions import state_transitions, transition_scores
 from outlierlab.operators.user import GroupScorer, score_groups
@@ -34,11 +35,6 @@ log = logging.getLogger(__name__)
 SPEC_TABLE = "dataset_specs"
 
 
-def role_columns(spec: DatasetSpec) -> list[str]:
-    """The identifier, category, state and feature columns, in spec order."""
-    return [c.name for c in spec.columns if c.identifier or c.categorical or c.state or c.feature]
-
-
 def prepare(df: DataFrame, spec: DatasetSpec, dedupe: bool = True, columns: Sequence[str] | None = None) -> DataFrame:
     """Declared types given, static rules applied, text canonicalized, then the table
     pruned to ``columns`` (by default the spec's role columns) and whole-row copies
@@ -163,6 +159,16 @@ def unified_scores(scored: DataFrame, spec: DatasetSpec) -> DataFrame:
     )
 
 
+def observed_rules(df: DataFrame, spec: DatasetSpec) -> tuple[DataFrame, Observation]:
+    """The table prepared for scoring, copies included, and the row counts before and after
+    the rules, which are known once it has been computed."""
+    counts = Observation()
+    typed = conform_types(df, spec).observe(
+        counts, F.count(F.lit(1)).alias("rows_before"), F.count_if(rules_condition(spec.rules)).alias("rows_after")
+    )
+    return standardize(apply_rules(typed, spec.rules), spec).select(*role_columns(spec)), counts
+
+
 @dataclass(frozen=True)
 class JobReport:
     spec_name: str
@@ -190,10 +196,14 @@ def run_spec_job(
     counts before and after the static rules."""
     spec = load_spec(spark, input_dir, spec_name)
     raw = read_with_spec(spark, files, spec) if files else read_table(spark, input_dir, spec.table_name)
-    counts = rule_counts(conform_types(raw, spec), spec.rules).first()
-    log.info("spec %s: %d rows, %d pass the rules", spec_name, counts["rows_before"], counts["rows_after"])
-    detect_outliers(raw, spec, pairing).write.mode(mode).parquet(output)
-    return JobReport(spec_name, counts["rows_before"], counts["rows_after"], output)
+    prepared, counts = observed_rules(raw, spec)
+    with temporary_tables(spark):
+        # Written once, so that the source is read, parsed and counted in a single pass.
+        prepared = checkpointed(prepared.distinct() if spec.identifier else prepared)
+        rows = counts.get
+        log.info("spec %s: %d rows, %d pass the rules", spec_name, rows["rows_before"], rows["rows_after"])
+        score_prepared(prepared, spec, pairing).write.mode(mode).parquet(output)
+    return JobReport(spec_name, rows["rows_before"], rows["rows_after"], output)
 
 
 def run_all_specs(spark: SparkSession, input_dir: str, output: str, mode: str = "overwrite") -> DataFrame:

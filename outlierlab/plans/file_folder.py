@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from outlierlab.functions.numbers import parse_written_double
 from outlierlab.operators.lineage import checkpointed, temporary_tables
-from outlierlab.operators.prepare import latest_versions, typed_column
+from outlierlab.operators.prepare import latest_versions, role_columns, typed_column
 from outlierlab.plans import duck_sql as _d
-from outlierlab.plans.detect import prepare, role_columns, score_prepared
+from outlierlab.plans.detect import prepare, score_prepared
 from outlierlab.sources.tables import BAD_LINE, read_delimited_folder, save_by_category
 from outlierlab.spec import ColumnSpec, DatasetSpec, SpecError
 
