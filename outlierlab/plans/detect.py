@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -213,14 +214,29 @@ def run_all_specs(spark: SparkSession, input_dir: str, output: str, mode: str =
     return spark.read.parquet(output)
 
 
+def prepare_together(df: DataFrame, specs: Sequence[DatasetSpec]) -> list[DataFrame]:
+    """The table prepared for each of several specs, as by :func:`prepare`, but read and parsed
+    only once: one pass writes, for every row, what each spec keeps of it."""
+    rows, done = df.select(F.struct("*").alias("__raw")), []
+    for i, spec in enumerate(specs):
+        # Each spec types the stored columns anew, as specs may disagree about a column.
+        typed = conform_types(rows.select("__raw", *done, "__raw.*"), spec)
+        kept = standardize(typed.withColumn("__keep", rules_condition(spec.rules)), spec)
+        own = F.when(F.col("__keep"), F.struct(*role_columns(spec))).alias(f"__spec{i}")
+        rows = kept.select("__raw", *done, own)
+        done.append(f"__spec{i}")
+    table = checkpointed(rows.select(*done))
+    parts = [table.filter(F.col(c).isNotNull()).select(f"{c}.*") for c in done]
+    return [part.distinct() if spec.identifier else part for part, spec in zip(parts, specs)]
+
+
 def all_spec_scores(spark: SparkSession, input_dir: str) -> DataFrame:
     """Every spec of the catalog scored, in the unified shape, as one table."""
-    specs = specs_from_table(read_table(spark, input_dir, SPEC_TABLE))
+    by_table: dict[str, list[DatasetSpec]] = {}
+    for spec in specs_from_table(read_table(spark, input_dir, SPEC_TABLE)):
+        by_table.setdefault(spec.table_name, []).append(spec)
     parts = []
-    for spec in specs:
-        raw = read_table(spark, input_dir, spec.table_name)
-        parts.append(unified_scores(detect_outliers(raw, spec), spec))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    for table, specs in by_table.items():
+        prepared = prepare_together(read_table(spark, input_dir, table), specs)
+        parts += [unified_scores(score_prepared(rows, spec), spec) for rows, spec in zip(prepared, specs)]
+    return reduce(DataFrame.unionByName, parts)
