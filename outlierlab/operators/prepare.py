@@ -76,6 +76,20 @@ def spec_faults(df: DataFrame, spec: DatasetSpec) -> Column:
     return F.filter(F.array(*faults), lambda fault: fault.isNotNull())
 
 
+def file_measures(df: DataFrame, spec: DatasetSpec, file_col: str = "source_file") -> DataFrame:
+    """What tells whether an arrived file is whole: one row ``file_col, measure, value`` for its
+    ``row count`` and for every column of the spec, with the share of the file's rows in which
+    that column is missing (blank) or can't be read as its type."""
+    measures = [F.count(F.lit(1)).cast("double").alias("row count")]
+    for c in spec.columns:
+        unread = typed_column(df, c.name, c.data_type).isNull()
+        if isinstance(df.schema[c.name].dataType, T.StringType):
+            unread = unread | _blank(F.col(c.name))
+        measures.append((F.count_if(unread) / F.count(F.lit(1))).alias(c.name))
+    files = df.groupBy(F.col(file_col).alias("__file")).agg(*measures)
+    return files.unpivot("__file", None, "measure", "value").withColumnRenamed("__file", file_col)
+
+
 def rules_condition(rules: Iterable[str] | None) -> Column:
     """One condition that is TRUE only when every SQL rule is TRUE (NULL counts as false)."""
     rules = list(rules or [])

@@ -53,6 +53,14 @@ def group_moments(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
     )
 
 
+def steady_sum(col: str) -> Column:
+    """Sum that doesn't depend on the order of the rows: added up as decimals of nine places
+    where all values fit them, so that equal totals are equal to the last digit."""
+    exact = F.col(col).try_cast("decimal(28,9)")
+    fits = F.count(F.when(exact.cast("double") == F.col(col), 1)) == F.count(col)
+    return F.when(fits, F.sum(exact).cast("double")).otherwise(F.sum(col))
+
+
 def group_mean(df: DataFrame, by: Sequence[str], col: str) -> DataFrame:
     return df.groupBy(*by).agg(F.avg(col).alias("mean"))
 

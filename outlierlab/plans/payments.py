@@ -3,11 +3,15 @@ merging of agency and vendor spellings, rules and date clean-up."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from outlierlab.functions.dates import format_datetime, parse_datetime
 from outlierlab.functions.text import canonical_text
+from outlierlab.operators.joins import join_on_keys
+from outlierlab.operators.lineage import checkpointed
 from outlierlab.operators.matching import acronym_pairs, fuzzy_buckets, similarity_pairs
 from outlierlab.operators.prepare import apply_rules, sanitize_names
 from outlierlab.operators.ranking import rank_scores
@@ -17,9 +21,11 @@ from outlierlab.operators.scoring import (
     bucket_members,
     histogram_score,
     robust_profile,
+    robust_zscore,
 )
+from outlierlab.operators.stats import steady_sum
 from outlierlab.plans import duck_sql as _d
-from outlierlab.plans.detect import detect_outliers, load_spec
+from outlierlab.plans.detect import detect_outliers, load_spec, merge_spelling_variants, prepare
 from outlierlab.sources.tables import read_table
 
 BUCKET_SPEC = "payment_buckets"
@@ -73,6 +79,25 @@ def payment_bucket_outlier_detection(spark: SparkSession, data_dir: str) -> Data
     return scored.select("payment_id", CATEGORY, *FEATURES, "outlier_score")
 
 
+def agency_month_outlier_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each agency's spending per calendar month, scored against its other months. Spellings of
+    agencies are merged as for spec payment_buckets; months without a payment count as 0."""
+    spec = load_spec(spark, data_dir, BUCKET_SPEC)
+    columns = ["payment_id", "agency_name", "transaction_date", "amount"]
+    merged = merge_spelling_variants(
+        prepare(read_table(spark, data_dir, spec.table_name), spec, columns=columns),
+        replace(spec, columns=tuple(c for c in spec.columns if c.name in columns)),
+    )
+    month = F.trunc(parse_datetime("transaction_date"), "month")
+    paid = merged.withColumn("month", month).filter(F.col("month").isNotNull())
+    sums = paid.groupBy("agency_name", "month").agg(F.count(F.lit(1)).alias("payments"), steady_sum("amount").alias("total"))
+    sums = checkpointed(sums)
+    months = sums.select(F.collect_set("month")).scalar()
+    every = sums.select("agency_name").distinct().withColumn("month", F.explode(months))
+    filled = join_on_keys(every, sums, ["agency_name", "month"], "left").fillna(0, ["payments", "total"])
+    return robust_zscore(filled, ["agency_name"], "total").select(*sums.columns, "outlier_score")
+
+
 def payment_outlier_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every payment as stored, with its amount score and its bucket-rarity score; a score
     is NULL for payments that its job leaves out."""
@@ -217,15 +242,17 @@ VENDOR_FUZZY_BUCKETS_SQL = _d.fuzzy_buckets_sql(
     f"(SELECT {_d.canonical('vendor')} AS value FROM payments)", tolerance=1
 )
 
-PAYMENT_BUCKET_OUTLIERS_SQL = f"""
-WITH kept AS (
-  SELECT payment_id, {_d.canonical('merchant_category')} AS merchant_category,
+_MERGED_PAYMENTS = f"""kept AS (
+  SELECT payment_id, amount, transaction_date, {_d.canonical('merchant_category')} AS merchant_category,
          {_d.canonical('agency_name')} AS agency_name, {_d.canonical('vendor')} AS vendor
   FROM payments
   WHERE amount IS NOT NULL AND amount > 0 AND transaction_date IS NOT NULL AND posted_date IS NOT NULL),
 fb AS ({_d.fuzzy_buckets_sql("(SELECT agency_name AS value FROM kept)", tolerance=2)}),
-merged AS (SELECT k.payment_id, k.merchant_category, coalesce(fb.representative, k.agency_name) AS agency_name, k.vendor
-           FROM kept k LEFT JOIN fb ON k.agency_name = fb.value)
+merged AS (SELECT k.* REPLACE (coalesce(fb.representative, k.agency_name) AS agency_name)
+           FROM kept k LEFT JOIN fb ON k.agency_name = fb.value)"""
+
+PAYMENT_BUCKET_OUTLIERS_SQL = f"""
+WITH {_MERGED_PAYMENTS}
 SELECT payment_id, merchant_category, agency_name, vendor,
        1.0 / count(*) OVER (PARTITION BY merchant_category, agency_name, vendor) AS outlier_score
 FROM merged
@@ -237,3 +264,17 @@ SELECT * FROM (
          payment_id, merchant_category, agency_name, vendor, outlier_score
   FROM ({PAYMENT_BUCKET_OUTLIERS_SQL})) WHERE rank <= 100
 """
+
+AGENCY_MONTH_OUTLIERS_SQL = f"""
+WITH {_MERGED_PAYMENTS},
+paid AS (SELECT agency_name, amount, CAST(date_trunc('month', {_d.parse_datetime('transaction_date')}) AS DATE) AS month
+         FROM merged WHERE {_d.parse_datetime('transaction_date')} IS NOT NULL),
+every AS (SELECT * FROM (SELECT DISTINCT agency_name FROM paid), (SELECT DISTINCT month FROM paid)),
+sums AS (SELECT e.agency_name, e.month, count(p.amount) AS payments,
+                coalesce(CAST(sum(CAST(p.amount AS DECIMAL(28, 9))) AS DOUBLE), 0) AS total
+         FROM every e LEFT JOIN paid p ON p.agency_name IS NOT DISTINCT FROM e.agency_name AND p.month = e.month
+         GROUP BY ALL),
+dev AS (SELECT *, abs(total - median(total) OVER (PARTITION BY agency_name)) AS d FROM sums),
+mad AS (SELECT *, median(d) OVER (PARTITION BY agency_name) AS mad FROM dev)
+SELECT agency_name, month, payments, total, {_d.robust('d', 'mad')} AS outlier_score FROM mad
+"""

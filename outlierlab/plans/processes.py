@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from outlierlab.functions.dates import parse_datetime
 from outlierlab.operators.prepare import conform_types, standardize
 from outlierlab.operators.ranking import rank_scores, top_per_group
+from outlierlab.operators.scoring import robust_zscore
+from outlierlab.operators.stays import state_stays
 from outlierlab.operators.transitions import state_transitions, transition_counts, transition_scores
 from outlierlab.plans import duck_sql as _d
 from outlierlab.plans.detect import detect_outliers, load_spec, prepare
@@ -95,6 +97,13 @@ def global_rarest_transitions(spark: SparkSession, data_dir: str, k: int = 3) ->
     return top.select("rank", "process_id", "to_event_id", "from_state", "to_state", "outlier_score")
 
 
+def process_stay_outlier_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every time that a process stayed in one memory state, scored by how unusual its length
+    is among the ended stays of the same process in the same state."""
+    stays = state_stays(_events(spark, data_dir), BY, "event_time", "memory_consumption", "event_id")
+    return robust_zscore(stays, [*BY, "state"], "seconds").select(*stays.columns, "outlier_score")
+
+
 # Reference statements (DuckDB, tables registered as views under their names) -----------
 
 _EVENTS = f"""(SELECT event_id, ts, hour(ts) AS hour, state, process_id FROM (
@@ -162,3 +171,20 @@ SELECT rank, process_id, to_event_id, from_state, to_state, outlier_score FROM (
   SELECT *, CAST(row_number() OVER (ORDER BY outlier_score DESC, process_id, to_event_id) AS INT) AS rank
   FROM ({PROCESS_TRANSITION_OUTLIERS_SQL})) WHERE rank <= 3
 """
+
+PROCESS_STAY_OUTLIERS_SQL = f"""
+WITH marked AS (
+  SELECT *, row_number() OVER w AS nth, count(*) OVER (PARTITION BY process_id) AS total,
+         lag(state) OVER w IS DISTINCT FROM state AS begins
+  FROM {_EVENTS} WINDOW w AS (PARTITION BY process_id ORDER BY ts, event_id)),
+stays AS (
+  SELECT event_id, process_id, state, ts AS start_time, lead(ts) OVER w AS end_time,
+         coalesce(lead(nth) OVER w, total + 1) - nth AS events,
+         (epoch_us(lead(ts) OVER w) - epoch_us(ts)) / 1e6 AS seconds
+  FROM marked WHERE begins WINDOW w AS (PARTITION BY process_id ORDER BY ts, event_id)),
+dev AS (SELECT *, abs(seconds - median(seconds) OVER (PARTITION BY process_id, state)) AS d FROM stays),
+mad AS (SELECT *, median(d) OVER (PARTITION BY process_id, state) AS mad FROM dev)
+SELECT event_id AS first_event_id, process_id, state, start_time, end_time, events, seconds,
+       {_d.robust('d', 'mad')} AS outlier_score
+FROM mad
+"""

@@ -21,6 +21,7 @@ CASES = [
     (P.vendor_fuzzy_buckets, P.VENDOR_FUZZY_BUCKETS_SQL),
     (P.payment_bucket_outlier_detection, P.PAYMENT_BUCKET_OUTLIERS_SQL),
     (P.top_rarest_payments, P.TOP_RAREST_PAYMENTS_SQL),
+    (P.agency_month_outlier_detection, P.AGENCY_MONTH_OUTLIERS_SQL),
 ]
 
 

@@ -12,6 +12,7 @@ CASES = [
     (P.people_name_near_duplicates, P.PEOPLE_NAME_NEAR_DUPLICATES_SQL),
     (K.rule_pass_counts, K.RULE_PASS_COUNTS_SQL),
     (K.spec_outlier_detection_all, K.SPEC_OUTLIER_DETECTION_ALL_SQL),
+    (K.arrived_file_outlier_detection, K.ARRIVED_FILE_OUTLIERS_SQL),
 ]
 
 

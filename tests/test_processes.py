@@ -15,6 +15,7 @@ CASES = [
     (S.process_transition_outlier_detection, S.PROCESS_TRANSITION_OUTLIERS_SQL),
     (S.rarest_transitions_per_process, S.RAREST_TRANSITIONS_PER_PROCESS_SQL),
     (S.global_rarest_transitions, S.GLOBAL_RAREST_TRANSITIONS_SQL),
+    (S.process_stay_outlier_detection, S.PROCESS_STAY_OUTLIERS_SQL),
 ]
 
 
