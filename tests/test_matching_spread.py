@@ -2,6 +2,8 @@
 grid-split join equals a plain join, and the matching queries give the same results
 with a tiny grid (so that nearly every key is split) as their SQL statements."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +61,15 @@ def test_no_pair_is_lost_around_the_length_where_keys_change(spark, k, monkeypat
     pairs = matching.similarity_join(values, "w", values, "w", k)
     both = values.toDF("l_w").crossJoin(values.toDF("r_w")).withColumn("distance", F.levenshtein("l_w", "r_w"))
     assert compare_rows(spark_rows(pairs), spark_rows(both.filter(F.col("distance") <= k))) == []
+
+
+@pytest.mark.parametrize("k", [1, 2, 3, 4])
+@pytest.mark.parametrize("variant_chars", [2, 64])
+def test_similar_random_words_all_meet(spark, k, variant_chars, monkeypatch):
+    monkeypatch.setattr(matching, "VARIANT_CHARS", variant_chars)
+    rng = random.Random(k)
+    words = {"".join(rng.choice("ab") for _ in range(rng.randrange(10))) for _ in range(150)}
+    values = spark.createDataFrame([(w,) for w in sorted(words)], "w string")
+    pairs = matching.similarity_join(values, "w", values, "w", k)
+    both = values.toDF("l_w").crossJoin(values.toDF("r_w")).withColumn("distance", F.levenshtein("l_w", "r_w"))
+    assert compare_rows(spark_rows(pairs), spark_rows(both.filter(F.col("distance") <= k))) == []
