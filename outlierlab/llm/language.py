@@ -7,8 +7,9 @@ normalised to bits per character, phrases * log2(sample length) / text length, a
 language with the lowest value wins.
 
 The model is the samples themselves; each Python worker builds the automata from them
-once. Texts are read many at a time: long ones are cut into stretches that are parsed
-side by side, each starting a new phrase.
+once. Texts are read many at a time, and long ones are cut into stretches that are parsed
+side by side. Each stretch first starts a new phrase; then its beginning is parsed again as the
+continuation of the stretch before it, up to where both ways are in the same state.
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ SAMPLE_TEXTS = 80
 SAMPLE_CHARS = 400
 UNKNOWN = "und"
 
-#: Letter classes per state of an automaton: a power of two, so that a state and a class
-#: share one number.
+#: Columns per state of an automaton's table: 0 for whatever is no letter, then the most common
+#: letters of all samples. The last one, RARE, stands for all others, which are looked up.
 CLASSES = 64
+RARE = CLASSES - 1
+#: Letters that are parsed at a time, side by side with other stretches.
 STRETCH = 1024
 #: Texts whose letters a worker holds at once.
 TEXTS_AT_ONCE = 1_000
@@ -51,10 +54,52 @@ def _letters(text: str) -> np.ndarray:
     return points[keep]
 
 
-def _automaton(text: list[int]) -> np.ndarray:
-    """The suffix automaton of ``text`` (classes) as one table: entry state * CLASSES +
-    class holds the next state * CLASSES, plus 1 where a new phrase begins. The last state
-    is the one to begin with: every class begins a phrase there."""
+class _Automaton:
+    """The suffix automaton of a text (its letters as columns, rare ones as CLASSES + code
+    point). A state is the place of its row in ``moves``; an entry there is the next state, plus
+    1 where a new phrase begins. The last row is the state to begin with. Moves by rare letters
+    are in ``targets``, sorted by their ``keys``."""
+
+    def __init__(self, text: list[int]):
+        steps = _suffix_states(text)
+        self.begin = len(steps) * CLASSES  # also after an unseen letter, a phrase of its own
+        row = np.full(CLASSES, self.begin + 1, np.int32)
+        rare = {-1: 0}
+        for c, to in steps[0].items():
+            if c < CLASSES:
+                row[c] = to * CLASSES + 1
+            else:
+                rare[self._key(self.begin, c - CLASSES)] = to * CLASSES + 1
+        moves = np.tile(row, (len(steps) + 1, 1))
+        for state, to in enumerate(steps):
+            for c, target in to.items():
+                if c < CLASSES:
+                    moves[state, c] = target * CLASSES
+                else:
+                    rare[self._key(state * CLASSES, c - CLASSES)] = target * CLASSES
+        self.moves = moves.reshape(-1)
+        self.keys = np.array(sorted(rare), np.int64)
+        self.targets = np.array([rare[key] for key in self.keys.tolist()], np.int32)
+
+    @staticmethod
+    def _key(state, point):
+        return state * 0x110000 + point
+
+    def read(self, state: np.ndarray, column: np.ndarray, point: np.ndarray) -> np.ndarray:
+        """The entries for one more letter of several texts."""
+        to = self.moves[state + column]
+        rare = np.flatnonzero(column == RARE)
+        if len(rare) and len(self.keys) > 1:
+            for source in (np.int64(self.begin), state[rare].astype(np.int64)):  # the second goes first
+                key = self._key(source, point[rare].astype(np.int64))
+                at = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+                found = self.keys[at] == key
+                to[rare[found]] = self.targets[at[found]]
+        return to
+
+
+def _suffix_states(text: list[int]) -> list[dict[int, int]]:
+    """The moves of each state of the suffix automaton of ``text``."""
     steps, link, length, last = [{}], [-1], [0], 0
     for c in text:
         new = len(steps)
@@ -79,63 +124,92 @@ def _automaton(text: list[int]) -> np.ndarray:
                     at = link[at]
                 link[to] = link[new] = copy
         last = new
-    outside = len(steps) * CLASSES  # an unseen class is a phrase of its own
-    begin = np.full(CLASSES, outside + 1, np.int32)
-    for c, to in steps[0].items():
-        begin[c] = to * CLASSES + 1
-    table = np.tile(begin, (len(steps) + 1, 1))
-    for state, to in enumerate(steps):
-        if to:
-            table[state, list(to)] = np.fromiter(to.values(), np.int32, len(to)) * CLASSES
-    return table.reshape(-1)
+    return steps
 
 
 @lru_cache(maxsize=2)
 def _automata(samples: tuple[tuple[str, str], ...]) -> tuple:
-    """(class of each code point, automata, bits per phrase)."""
+    """(column of each code point, automata, bits per phrase)."""
     texts = [_letters(sample) for _, sample in samples]
     points, counts = np.unique(np.concatenate(texts), return_counts=True)
-    classes = (np.arange(0x110000) % (CLASSES - 1) + 1).astype(np.uint8)  # rare ones share a class
+    columns = np.full(0x110000, RARE, np.uint8)
     common = points[np.lexsort((points, -counts))]
-    common = common[common != 0][: CLASSES - 1]
-    classes[common] = np.arange(1, len(common) + 1)
-    classes[0] = 0
-    tables = [_automaton(classes[t].tolist()) for t in texts]
-    return classes, tables, np.log2([len(t) + 2.0 for t in texts])
-
-
-def _phrases(texts: list[np.ndarray], tables: list[np.ndarray]) -> np.ndarray:
-    """Phrases that each text (an array of classes) needs with each table."""
-    owner, start, size = [], [], []
-    at = 0
-    for i, text in enumerate(texts):
-        for a in range(0, len(text), STRETCH):
-            owner.append(i)
-            start.append(at + a)
-            size.append(min(STRETCH, len(text) - a))
-        at += len(text)
-    out = np.zeros((len(texts), len(tables)), np.int64)
-    if not owner:
+    common = common[common != 0][: RARE - 1]
+    columns[common] = np.arange(1, len(common) + 1)
+    columns[0] = 0
+    automata = [_Automaton(np.where(columns[t] == RARE, CLASSES + t, columns[t]).tolist()) for t in texts]
+    return columns, automata, np.log2([len(t) + 2.0 for t in texts])
+
+
+def _phrases(texts: list[np.ndarray], columns: np.ndarray, automata: list[_Automaton]) -> np.ndarray:
+    """Phrases that each text (an array of letters) needs with each automaton."""
+    out = np.zeros((len(texts), len(automata)), np.int64)
+    lengths = np.array([len(t) for t in texts], np.int64)
+    if not lengths.sum():
         return out
-    size = np.array(size)
+    pieces = -(-lengths // STRETCH)
+    owner = np.repeat(np.arange(len(texts)), pieces)
+    nth = np.arange(len(owner)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+    start = np.repeat(np.cumsum(lengths) - lengths, pieces) + nth * STRETCH
+    size = np.minimum(lengths[owner] - nth * STRETCH, STRETCH)
+    points = np.concatenate(texts)
+    letters = columns[points]
+
     order = np.argsort(-size, kind="stable")
-    position, owner, size = np.array(start)[order], np.array(owner)[order], size[order]
-    active = np.searchsorted(-size, -np.arange(size[0]), side="left")  # stretches longer than each step
-    classes = np.concatenate(texts)
-    state = np.array([[len(t) - CLASSES] for t in tables], np.int32).repeat(len(order), axis=1)
-    count = np.zeros((len(tables), len(order)), np.int32)
+    position, longest = start[order], size[order]
+    active = np.searchsorted(-longest, -np.arange(longest[0]), side="left")  # stretches longer than each step
+    state = np.array([[a.begin] for a in automata], np.int32).repeat(len(order), axis=1)
+    count = np.zeros((len(automata), len(order)), np.int64)
     for step, n in enumerate(active.tolist()):
-        read = classes[position[:n] + step]
-        for table, s, c in zip(tables, state, count):
-            to = table[s[:n] + read]
+        at = position[:n] + step
+        column, point = letters[at], points[at]
+        for automaton, s, c in zip(automata, state, count):
+            to = automaton.read(s[:n], column, point)
             new = to & 1
             c[:n] += new
             s[:n] = to - new
-    for k in range(len(tables)):
-        np.add.at(out[:, k], owner, count[k])
+    back = np.argsort(order)
+    for k, automaton in enumerate(automata):
+        needed = count[k][back] + _continued(automaton, letters, points, start, size, nth > 0, state[k][back])
+        np.add.at(out[:, k], owner, needed)
     return out
 
 
+def _continued(
+    automaton: _Automaton,
+    letters: np.ndarray,
+    points: np.ndarray,
+    start: np.ndarray,
+    size: np.ndarray,
+    continues: np.ndarray,
+    alone: np.ndarray,
+) -> np.ndarray:
+    """How many phrases more (or fewer) each stretch needs if it goes on from the one before it.
+    ``alone`` holds the states in which the stretches end when each starts a new phrase."""
+    more, last = np.zeros(len(start), np.int64), alone.copy()
+    redo = np.flatnonzero(continues)
+    while len(redo):
+        going, fresh = last[redo - 1], np.full(len(redo), automaton.begin, np.int32)
+        change, step = np.zeros(len(redo), np.int64), 0
+        apart = np.flatnonzero(going != fresh)
+        while len(apart):
+            at = start[redo[apart]] + step
+            column, point = letters[at], points[at]
+            for states, sign in ((going, 1), (fresh, -1)):
+                to = automaton.read(states[apart], column, point)
+                change[apart] += sign * (to & 1)
+                states[apart] = to - (to & 1)
+            step += 1
+            apart = apart[(going[apart] != fresh[apart]) & (step < size[redo[apart]])]
+        more[redo] = change
+        end = np.where(going == fresh, alone[redo], going)
+        after = redo[end != last[redo]] + 1  # what follows was parsed from another state
+        last[redo] = end
+        after = after[after < len(start)]
+        redo = after[continues[after]]
+    return more
+
+
 def sample_languages(
     labelled: DataFrame,
     id_col: str = "doc_id",
@@ -186,11 +260,11 @@ def predict_languages(documents: DataFrame, samples: tuple[tuple[str, str], ...]
     def predict(texts: pd.Series) -> pd.DataFrame:
         lang, score = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
         for at in range(0, len(texts) if names else 0, TEXTS_AT_ONCE):
-            classes, tables, bits = _automata(samples)
+            columns, automata, bits = _automata(samples)
             read = [_letters(t or "") for t in texts.iloc[at : at + TEXTS_AT_ONCE]]
             some = [i for i, t in enumerate(read) if t.any()]
             if some:
-                cost = _phrases([classes[read[i]] for i in some], tables) * bits
+                cost = _phrases([read[i] for i in some], columns, automata) * bits
                 some = np.array(some) + at
                 lang[some] = np.array(names, object)[cost.argmin(axis=1)]
                 ranked = np.sort(cost, axis=1)
