@@ -30,8 +30,10 @@ HASH_SEED = 42
 MAX_BITS = 2
 #: Fingerprints under one signature that are compared pair by pair.
 PAIRED_MEMBERS = 64
-#: Rows of shared signatures that may be sent to every executor (about 20 bytes each).
-BROADCAST_ROWS = 400_000
+#: Rows of shared signatures that may be sent to every executor. Each takes about 100 bytes
+#: there and on the driver. Larger tables are joined by shuffles: their Parquet files are so
+#: much smaller than their rows that Spark would send them too.
+BROADCAST_ROWS = 1_000_000
 #: Signatures that one task makes.
 TASK_SIGNATURES = 1_000_000
 
@@ -78,8 +80,8 @@ def _signatures(values: DataFrame, masks: list[int]) -> DataFrame:
 
 
 def _members(signed: DataFrame, shared: DataFrame) -> DataFrame:
-    small = shared.count() <= BROADCAST_ROWS
-    return signed.join(F.broadcast(shared) if small else shared, ["slot", "rest"])
+    way = "broadcast" if shared.count() <= BROADCAST_ROWS else "merge"
+    return signed.join(shared.hint(way), ["slot", "rest"])
 
 
 def near_links(values: DataFrame) -> DataFrame:
@@ -97,7 +99,7 @@ def near_links(values: DataFrame) -> DataFrame:
     bits = F.bit_count(F.col("a").bitwiseXOR(F.col("b")))
     pairs = (
         few.withColumnRenamed("value", "a")
-        .join(few.withColumnRenamed("value", "b"), ["slot", "rest"])
+        .join(few.withColumnRenamed("value", "b").hint("merge"), ["slot", "rest"])
         .filter((F.col("a") < F.col("b")) & (bits <= MAX_BITS))
         .select("a", "b")
     )
@@ -107,7 +109,8 @@ def near_links(values: DataFrame) -> DataFrame:
     crowd = checkpointed(_members(signed, crowded).select("value").distinct())
     blanked = _signatures(crowd, [full & ~(1 << i) & ~(1 << j) for i, j in combinations(range(64), 2)])
     smallest = blanked.groupBy("slot", "rest").agg(F.min("value").alias("a"), F.count("*").alias("n")).filter("n > 1")
-    stars = blanked.join(smallest.drop("n"), ["slot", "rest"]).filter("a < value").select("a", F.col("value").alias("b"))
+    # Spark takes ``smallest`` for as small as the crowd, which it exceeds up to a thousand times.
+    stars = blanked.join(smallest.drop("n").hint("merge"), ["slot", "rest"]).filter("a < value").select("a", F.col("value").alias("b"))
     return pairs.union(stars).distinct()
 
 

@@ -60,6 +60,15 @@ def test_near_links_connect_what_brute_force_connects(spark, monkeypatch, paired
     assert {tuple(sorted(r)) for r in found} <= set(near)
 
 
+@pytest.mark.parametrize("paired", [64, 1])
+def test_near_links_are_not_gathered_in_one_place(spark, monkeypatch, paired):
+    monkeypatch.setattr(simhash, "PAIRED_MEMBERS", paired)
+    monkeypatch.setattr(simhash, "BROADCAST_ROWS", 0)
+    links = simhash.near_links(spark.createDataFrame([(0,), (1,), (2,), (2**40,)], "v long"))
+    assert "Broadcast" not in links._jdf.queryExecution().executedPlan().toString()
+    assert components([0, 1, 2, 2**40], [tuple(r) for r in links.collect()]) == dict.fromkeys([0, 1, 2, 2**40], 0)
+
+
 def components(nodes, links):
     root = {n: n for n in nodes}
     for _ in nodes:
