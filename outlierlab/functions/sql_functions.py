@@ -24,13 +24,17 @@ ZSCORE_FUNCTIONS = (
           aggregate(filter(xs, x -> {_NUM}), 0D, (acc, x) -> acc + cast(trim(x) AS DOUBLE)),
           size(filter(xs, x -> {_NUM})))""",
     # Population standard deviation of the plain decimal texts of an array, given their
-    # mean; exactly 0 when all are equal, whatever the mean's rounding.
+    # mean; exactly 0 when all are equal, whatever the mean's rounding. The mean is carried
+    # along, as an expression given for it would be computed anew for every element.
     f"""CREATE OR REPLACE TEMPORARY FUNCTION array_stddev(xs ARRAY<STRING>, mean DOUBLE) RETURNS DOUBLE
         RETURN CASE
           WHEN array_min(transform(filter(xs, x -> {_NUM}), x -> cast(trim(x) AS DOUBLE)))
              = array_max(transform(filter(xs, x -> {_NUM}), x -> cast(trim(x) AS DOUBLE))) THEN 0D
           ELSE sqrt(try_divide(
-            aggregate(filter(xs, x -> {_NUM}), 0D, (acc, x) -> acc + pow(cast(trim(x) AS DOUBLE) - mean, 2)),
+            aggregate(
+              filter(xs, x -> {_NUM}), named_struct('total', 0D, 'mean', mean),
+              (acc, x) -> named_struct('total', acc.total + pow(cast(trim(x) AS DOUBLE) - acc.mean, 2), 'mean', acc.mean),
+              acc -> acc.total),
             size(filter(xs, x -> {_NUM})))) END""",
     # Signed z-score of an amount text; NULL when it is not a number or the deviation is 0.
     f"""CREATE OR REPLACE TEMPORARY FUNCTION zscore(x STRING, mean DOUBLE, sd DOUBLE) RETURNS DOUBLE

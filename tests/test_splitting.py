@@ -1,5 +1,8 @@
 """Splitting lines outside quotes, and scoring functions on flat groups."""
 
+import time
+
+import pytest
 from pyspark.sql import functions as F
 
 from outlierlab.functions.sql_functions import register_zscore_functions
@@ -39,3 +42,12 @@ def test_flat_groups_have_no_deviation(spark):
     flat = "array('0.1', '0.1', '0.1')"
     found = spark.sql(f"SELECT array_stddev({flat}, array_mean({flat})) AS sd, zscore('0.1', array_mean({flat}), array_stddev({flat}, array_mean({flat}))) AS z").first()
     assert (found["sd"], found["z"]) == (0.0, None)
+
+
+def test_deviation_of_a_long_array_takes_one_pass(spark):
+    register_zscore_functions(spark)
+    lists = spark.range(20_000).select(F.collect_list(F.col("id").cast("string")).alias("xs"))
+    began = time.monotonic()
+    found = lists.selectExpr("array_stddev(xs, array_mean(xs)) AS sd").first()["sd"]
+    assert found == pytest.approx(((20_000**2 - 1) / 12) ** 0.5)
+    assert time.monotonic() - began < 30
