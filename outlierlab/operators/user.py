@@ -7,7 +7,7 @@ whole column batches between the JVM and Python rather than one row at a time.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import Callable
 
 import numpy as np
@@ -59,21 +59,42 @@ def score_groups(
     ``scorer`` gets all non-NULL values of a group at once, as doubles in rising order,
     repeats included, and returns as many scores; equal values must score alike. A NULL
     value or a NaN score gives NULL. Only distinct values and their numbers are sent to
-    Python, so a large group costs its task 8 bytes per row there."""
+    Python, so a large group costs its task 8 bytes per row there. Many small groups share a
+    batch."""
     # As text, a group passes through pandas unchanged, whatever its columns are.
     key = F.to_json(F.struct(F.lit(0).alias("_"), *by), {"ignoreNullFields": "false"})
     rows = df.withColumns({"__key": key, "__v": F.col(col).cast("double")})
 
     def score(counts: pd.DataFrame) -> pd.DataFrame:
-        counts = counts.sort_values("__v")
-        times = counts["__w"].to_numpy()
-        scores = np.asarray(scorer(np.repeat(counts["__v"].to_numpy(), times)), dtype=float)
-        if len(scores) != times.sum():
-            raise ValueError(f"the scoring function gave {len(scores)} scores for {times.sum()} values")
-        return counts[["__key", "__v"]].assign(__score=scores[np.cumsum(times) - times])
+        """Scores for whole groups that follow each other."""
+        keys, values, times = (counts[c].to_numpy() for c in ("__key", "__v", "__w"))
+        bounds = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)]
+        found = np.empty(len(keys))
+        for a, b in zip(bounds, bounds[1:]):
+            ends = np.cumsum(times[a:b])
+            scores = np.asarray(scorer(np.repeat(values[a:b], times[a:b])), dtype=float)
+            if len(scores) != ends[-1]:
+                raise ValueError(f"the scoring function gave {len(scores)} scores for {ends[-1]} values")
+            found[a:b] = scores[ends - 1]
+        return counts[["__key", "__v"]].assign(__score=found)
+
+    def score_sorted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        begun: list[pd.DataFrame] = []  # ends with a group that may go on in the next batch
+        for batch in filter(len, batches):
+            keys = batch["__key"].to_numpy()
+            last = int(np.argmax(keys == keys[-1]))
+            if begun and (last or begun[-1]["__key"].iloc[-1] != keys[0]):
+                yield score(pd.concat([*begun, batch[:last]]))
+                begun = []
+            elif last:
+                yield score(batch[:last])
+            begun.append(batch[last:])
+        if begun:
+            yield score(pd.concat(begun))
 
     counts = value_counts(rows.filter(F.col("__v").isNotNull()), ["__key"], "__v")
-    scored = counts.groupBy("__key").applyInPandas(score, "__key string, __v double, __score double")
+    counts = counts.repartition("__key").sortWithinPartitions("__key", "__v")
+    scored = counts.mapInPandas(score_sorted, "__key string, __v double, __score double")
     out = rows.join(scored, ["__key", "__v"], "left")
     return out.select(*df.columns, F.when(~F.isnan("__score"), F.col("__score")).alias(score_col))
 

@@ -37,6 +37,19 @@ def test_the_function_sees_each_group_whole(spark):
         score_groups(rows, ["g"], "v", lambda values: values[:1]).collect()
 
 
+def test_small_groups_share_a_batch_and_large_ones_span_several(spark):
+    sizes = [1, 2, 9, 1, 1, 3, 6, 12]
+    rows = spark.createDataFrame([(g, float(v)) for g, n in enumerate(sizes) for v in range(n)], "g int, v double")
+    largest = lambda values: np.full(len(values), values[-1]) + values
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    try:
+        scored = score_groups(rows, ["g"], "v", largest)
+        assert {tuple(r) for r in scored.collect()} == {(g, float(v), float(n - 1 + v)) for g, n in enumerate(sizes) for v in range(n)}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert "FlatMapGroupsInPandas" not in scored._jdf.queryExecution().executedPlan().toString()
+
+
 def test_quartiles(spark):
     assert outside_middle_half(np.array([1.0, 2, 3, 4])).tolist() == pytest.approx([0.5, 0, 0, 0.5])
     flat = outside_middle_half(np.array([2.0, 2, 2, 2, 2, 9]))
