@@ -120,8 +120,10 @@ def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> St
 
 
 def _replace_files(rows: DataFrame, file_col: str, output: str) -> None:
-    """Write rows into their files' partitions of ``output``, in place of what is there."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Write rows into their files' partitions of ``output``, in place of what is there. The
+    rows of a file are brought together first, else every task would write a piece of every
+    file; a very large file is still shared by several tasks."""
+    writer = rows.hint("rebalance", F.col(file_col)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     writer.partitionBy(file_col).parquet(output)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outlierlab.spec import ColumnSpec, DatasetSpec
-from outlierlab.streaming.arrivals import read_arrivals, read_landed, start_per_file_scoring
+from outlierlab.streaming.arrivals import _replace_files, read_arrivals, read_landed, start_per_file_scoring
 
 SCHEMA = "id string, agency string, vendor string, amount double"
 
@@ -59,3 +59,10 @@ def test_spellings_merge_within_a_file_and_names_may_repeat(spark, tmp_path, fil
     found = {(r["id"][0], r["agency"]) for r in scored.collect()}
     assert scored.count() == 10
     assert found == {("1", "HARBOR"), ("2", "HARBRO")}
+
+
+def test_each_file_is_written_by_one_task(spark, tmp_path):
+    rows = spark.range(60).select("id", (F.col("id") % 3).cast("string").alias("source_file")).repartition(6)
+    _replace_files(rows, "source_file", str(tmp_path / "out"))
+    assert spark.read.parquet(str(tmp_path / "out")).count() == 60
+    assert [len(list(d.glob("*.parquet"))) for d in (tmp_path / "out").glob("source_file=*")] == [1, 1, 1]
