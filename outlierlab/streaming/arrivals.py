@@ -44,8 +44,11 @@ def read_arrivals(
     options: Mapping[str, str] | None = None,
     file_col: str = "source_file",
     max_files_per_trigger: int | None = None,
+    max_bytes_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the rows of files arriving under ``path``. When the schema has no
+    """Stream the rows of files arriving under ``path``. A trigger takes up to so many files
+    or bytes, of which one may be given: every trigger has a fixed cost, so many small files
+    are better limited by their bytes. When the schema has no
     ``file_col`` (for instance plain delimited files), rows are tagged with the full path
     of the file they came from: files of one name in different folders stay apart."""
     reader = spark.readStream.format(fmt).schema(schema)
@@ -53,6 +56,8 @@ def read_arrivals(
         reader = reader.option(k, v)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if max_bytes_per_trigger:
+        reader = reader.option("maxBytesPerTrigger", str(max_bytes_per_trigger))
     return _tagged(reader.load(path), file_col)
 
 

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outlierlab.spec import ColumnSpec, DatasetSpec
-from outlierlab.streaming.arrivals import _replace_files, read_arrivals, read_landed, start_per_file_scoring
+from outlierlab.streaming.arrivals import _replace_files, read_arrivals, read_landed, start_per_file_scoring, start_running_word_count
 
 SCHEMA = "id string, agency string, vendor string, amount double"
 
@@ -66,3 +66,13 @@ def test_each_file_is_written_by_one_task(spark, tmp_path):
     _replace_files(rows, "source_file", str(tmp_path / "out"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 60
     assert [len(list(d.glob("*.parquet"))) for d in (tmp_path / "out").glob("source_file=*")] == [1, 1, 1]
+
+
+def test_many_small_files_are_counted_in_one_trigger(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    spark.range(12).select(F.lit("a B b").alias("value")).repartition(12).write.parquet(landing)
+    stream = read_arrivals(spark, landing, "value string", max_bytes_per_trigger=1 << 20)
+    query = start_running_word_count(stream, "value", out, str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert {tuple(r) for r in spark.read.parquet(out).collect()} == {("a", 12), ("b", 24)}
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [12]
