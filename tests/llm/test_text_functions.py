@@ -70,7 +70,7 @@ def test_phrases_are_longest_matches():
     classes, tables, _ = language._automata(samples)
     texts = ["the dog sat on the cat", "le chien et la table", "zzz the zz", "q"]
     read = [language._letters(t) for t in texts]
-    found = language._phrases([classes[r] for r in read], tables)
+    found = language._phrases(read, classes, tables)
     want = [[phrases_by_search(t, s) for _, s in samples] for t in texts]
     assert found.tolist() == want
 
