@@ -132,6 +132,18 @@ def _replace_files(rows: DataFrame, file_col: str, output: str) -> None:
     writer.partitionBy(file_col).parquet(output)
 
 
+#: Files whose reports one task writes.
+REPORTS_PER_TASK = 50
+
+
+def _replace_reports(reports: DataFrame, file_col: str, output: str) -> None:
+    """As ``_replace_files`` for a stored table with one row per file. Such rows are so small
+    that Spark would give all of them to one task, which then writes every file in turn."""
+    tasks = 1 + reports.count() // REPORTS_PER_TASK
+    writer = reports.repartition(tasks, file_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy(file_col).parquet(output)
+
+
 def start_per_file_scoring(
     stream: DataFrame,
     landed: Callable[[], DataFrame],
@@ -183,7 +195,7 @@ def start_landing_folder_scoring(
             # A row without a spec stands for the file itself, so that a file without any
             # scores now still replaces those it had.
             _replace_files(scores.unionByName(lines.select("file_path").distinct(), allowMissingColumns=True), "file_path", output)
-            _replace_files(files, "file_path", files_output)
+            _replace_reports(files, "file_path", files_output)
             unfit = files.filter(F.size("fits") == 0)
             log.info("batch %d: no spec fits %d files, among them %s", epoch_id, unfit.count(), [r[0] for r in unfit.select("file_path").take(10)])
 

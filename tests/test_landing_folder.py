@@ -118,6 +118,14 @@ def test_a_file_that_no_longer_fits_loses_its_scores(spark, tmp_path, specs):
     assert run(spark, tmp_path, specs, 5)[0].count() == 0
 
 
+def test_reports_of_many_files_are_written_by_several_tasks(spark, tmp_path, specs, monkeypatch):
+    monkeypatch.setattr(arrivals, "REPORTS_PER_TASK", 2, raising=False)
+    land(spark, str(tmp_path / "landing"), {f"f{i}": FILES["in/other.txt"] for i in range(8)})
+    assert run(spark, tmp_path, specs, 100)[1].count() == 8
+    written = list((tmp_path / "out100_files").glob("file_path=*/part-*.parquet"))
+    assert len(written) == 8 and len({f.name.split("-")[1] for f in written}) > 1
+
+
 def test_only_changed_files_are_read(spark, tmp_path):
     land(spark, str(tmp_path / "landing"), {f"f{i}": FILES["in/other.txt"] for i in range(5)})
     landed = arrivals.read_landed(spark, str(tmp_path / "landing"), LINES, file_col="file_path")
