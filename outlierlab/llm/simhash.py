@@ -31,9 +31,9 @@ MAX_BITS = 2
 #: Fingerprints under one signature that are compared pair by pair.
 PAIRED_MEMBERS = 64
 #: Rows of shared signatures that may be sent to every executor. Each takes about 100 bytes
-#: there and on the driver. Larger tables are joined by shuffles: their Parquet files are so
-#: much smaller than their rows that Spark would send them too.
-BROADCAST_ROWS = 1_000_000
+#: there, and on the driver a few times while it is sent. Larger tables are joined by shuffles:
+#: their Parquet files are so much smaller than their rows that Spark would send them too.
+BROADCAST_ROWS = 100_000
 #: Signatures that one task makes.
 TASK_SIGNATURES = 1_000_000
 

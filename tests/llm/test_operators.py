@@ -69,6 +69,12 @@ def test_near_links_are_not_gathered_in_one_place(spark, monkeypatch, paired):
     assert components([0, 1, 2, 2**40], [tuple(r) for r in links.collect()]) == dict.fromkeys([0, 1, 2, 2**40], 0)
 
 
+def test_many_shared_signatures_are_not_sent_to_every_executor(spark):
+    signed = spark.range(150_000).selectExpr("id AS value", "0 AS slot", "id AS rest")
+    members = simhash._members(signed, signed.select("slot", "rest"))
+    assert "Broadcast" not in members._jdf.queryExecution().executedPlan().toString()
+
+
 def components(nodes, links):
     root = {n: n for n in nodes}
     for _ in nodes:
