@@ -120,15 +120,19 @@ def detect_outliers(
     dedupe: bool = True,
     merge_within: Sequence[str] = (),
     scorer: GroupScorer | None = None,
+    parse_once: bool = False,
 ) -> DataFrame:
     """Score a raw table by its spec with the scorer its column roles call for, or with the
     caller's own ``scorer`` (see ``operators.user.score_groups``). Spelling variants are
-    merged apart for each group of ``merge_within``."""
+    merged apart for each group of ``merge_within``. Scorers read their rows several times;
+    with ``parse_once`` the typed rows are first written to an intermediate table."""
+    keep = None
     if scorer or spec.scorer() == "robust_zscore":
         keep = [c for c in [spec.identifier, *spec.categories, *[f.name for f in spec.features]] if c]
-        prepared = prepare(df, spec, dedupe, keep)
-        return score_custom(prepared, spec, scorer) if scorer else score_robust(prepared, spec)
-    return score_prepared(prepare(df, spec, dedupe), spec, pairing, merge_within)
+    prepared = prepare(df, spec, dedupe, keep)
+    if parse_once:
+        prepared = checkpointed(prepared)
+    return score_custom(prepared, spec, scorer) if scorer else score_prepared(prepared, spec, pairing, merge_within)
 
 
 def with_file_key(spec: DatasetSpec, file_col: str = "source_file") -> DatasetSpec:

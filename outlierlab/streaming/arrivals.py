@@ -97,10 +97,13 @@ def start_arrival_rows(
     return writer.start(output)
 
 
-def score_per_file(rows: DataFrame, spec: DatasetSpec, file_col: str = "source_file") -> DataFrame:
+def score_per_file(
+    rows: DataFrame, spec: DatasetSpec, file_col: str = "source_file", parse_once: bool = False
+) -> DataFrame:
     """Score the rows of whole files, every file on its own: statistics, buckets and merged
-    spellings use that file's rows only, and copies within a file count once."""
-    scored = detect_outliers(rows, with_file_key(spec, file_col), merge_within=[file_col])
+    spellings use that file's rows only, and copies within a file count once. For
+    ``parse_once`` see ``detect_outliers``."""
+    scored = detect_outliers(rows, with_file_key(spec, file_col), merge_within=[file_col], parse_once=parse_once)
     return scored.select(file_col, *[c for c in scored.columns if c != file_col])
 
 
@@ -164,7 +167,7 @@ def start_per_file_scoring(
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         with temporary_tables(batch.sparkSession):
             rows = rows_of_changed_files(batch, landed(), file_col)
-            _replace_files(score_per_file(rows, spec, file_col), file_col, output)
+            _replace_files(score_per_file(rows, spec, file_col, parse_once=True), file_col, output)
 
     return _start(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from outlierlab.spec import ColumnSpec, DatasetSpec
+from outlierlab.streaming import arrivals
 from outlierlab.streaming.arrivals import _replace_files, read_arrivals, read_landed, start_per_file_scoring, start_running_word_count
 
 SCHEMA = "id string, agency string, vendor string, amount double"
@@ -61,6 +62,16 @@ def test_spellings_merge_within_a_file_and_names_may_repeat(spark, tmp_path, fil
     assert found == {("1", "HARBOR"), ("2", "HARBRO")}
 
 
+def test_arrived_files_are_read_once_for_all_steps_of_a_scorer(spark, tmp_path, monkeypatch):
+    rows = spark.range(4).selectExpr("cast(id AS string) id", "'A' agency", "'B' vendor", "cast(id AS double) amount", "'day1' source_file")
+    rows.coalesce(1).write.parquet(str(tmp_path / "landing"))
+    read = []
+    write = lambda scores, *place: (read.extend(scores.inputFiles()), _replace_files(scores, *place))
+    monkeypatch.setattr(arrivals, "_replace_files", write)
+    assert run(spark, tmp_path, spec("amount"), 10, rows.schema).count() == 4
+    assert read and not [f for f in read if "/landing/" in f]
+
+
 def test_each_file_is_written_by_one_task(spark, tmp_path):
     rows = spark.range(60).select("id", (F.col("id") % 3).cast("string").alias("source_file")).repartition(6)
     _replace_files(rows, "source_file", str(tmp_path / "out"))
